@@ -29,6 +29,7 @@ def build_session(app_name: str = "hitparade", cores: int | str = "*",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
