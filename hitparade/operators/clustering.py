@@ -46,10 +46,10 @@ def _means(df: DataFrame, cols: Sequence[str], cluster: Column, k: int, old: lis
 
 
 def fit_kmeans(df: DataFrame, cols: Sequence[str], k: int, seed: int = 42,
-               max_iter: int = 300) -> list[list[float]]:
+               max_iter: int = 100, tol: float = 1e-4) -> list[list[float]]:
     """Centres of a k-means fixed point on ``cols``, sorted ascending."""
     assembled = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(df)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features").fit(assembled)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features").fit(assembled)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     for _ in range(MAX_POLISH_STEPS):
         new = _means(df, cols, nearest(cols, centres), len(centres), centres)

@@ -77,7 +77,7 @@ def random_search(train: DataFrame, features: Sequence[str], label: str, grid: d
     evaluator = RegressionEvaluator(labelCol=label, predictionCol="_log_pred", metricName="rmse")
     cv = CrossValidator(estimator=Pipeline(stages=[_assembler(features), rf]),
                         estimatorParamMaps=sample, evaluator=evaluator, numFolds=folds, seed=seed,
-                        parallelism=2)
+                        parallelism=4)
     model = cv.fit(train)
     metrics = model.avgMetrics
     best = min(range(len(metrics)), key=lambda i: metrics[i])
