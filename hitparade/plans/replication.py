@@ -221,3 +221,33 @@ def publish_chart_version(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_version(v2, table, 2)
     publish_version(v2, table, 2)
     return read_version(spark, table)
+
+
+# The same results in portable SQL over views named like the tables.
+ROUTE_LANDING_FILES_SQL = """
+SELECT file_id, object_key, regexp_extract(object_key, '([^/]*)$', 1) AS file_name,
+       CASE WHEN starts_with(regexp_extract(object_key, '([^/]*)$', 1), 'LOAD') THEN 'load'
+            ELSE 'change' END AS kind,
+       ROW_NUMBER() OVER (PARTITION BY object_key ORDER BY landed_at, file_id) = 1 AS first
+FROM landing_files
+"""
+CHART_WEEK_KEY_CHECK_SQL = """
+SELECT chart_code, week_ending,
+       CASE WHEN week_ending IS NULL THEN 'null_key' ELSE 'duplicate' END AS problem,
+       COUNT(*) AS rows, MIN(entry_id) AS first_entry_id, MAX(entry_id) AS last_entry_id
+FROM chart_weeks GROUP BY chart_code, week_ending
+HAVING COUNT(*) > 1 OR week_ending IS NULL
+"""
+CHART_DML_EDITS_SQL = """
+SELECT * FROM (
+  SELECT entry_id, chart_code, week_ending, song,
+         CASE WHEN week_ending IN (DATE '2000-05-06', DATE '2000-05-13') THEN 'NOBODY'
+              ELSE artists END AS artists, sales, entered_at
+  FROM chart_weeks
+  UNION ALL
+  SELECT CAST(NULL AS BIGINT), 'NVL-SINGLES-999999', d, 'Paper Lanterns / Quiet Harbour',
+         'The Tides', s, CAST(NULL AS TIMESTAMP)
+  FROM (VALUES (DATE '2025-01-04', 231000), (DATE '2025-01-11', 34500),
+               (DATE '2025-01-18', 34738)) AS v(d, s)) AS t
+WHERE week_ending IS NULL OR week_ending <> DATE '1995-01-07'
+"""

@@ -190,3 +190,15 @@ def test_capture_changes_round_trip(spark, case):
         ok = df.where(F.col("chart_code").isNotNull() & F.col("week_ending").isNotNull())
         return ok.join(bad, R.KEY, "left_anti")
     assert_same_rows(clean(rebuilt), clean(after).toPandas())
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+@pytest.mark.parametrize("query,sql,table", [
+    (R.route_landing_files, R.ROUTE_LANDING_FILES_SQL, "landing_files"),
+    (R.chart_week_key_check, R.CHART_WEEK_KEY_CHECK_SQL, "chart_weeks"),
+    (R.chart_dml_edits, R.CHART_DML_EDITS_SQL, "chart_weeks"),
+], ids=["route_landing_files", "chart_week_key_check", "chart_dml_edits"])
+def test_matches_sql(spark, request, which, query, sql, table):
+    from tests.oracle import duck
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(query(spark, data_dir), duck(data_dir, sql, [table]))
