@@ -10,6 +10,7 @@ distance that keeps one bit for each diagonal near the main one.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,57 +23,57 @@ EDITS = 2
 #: Shorter lines repeat by nature, such as headings, brackets and greetings, and always stay.
 MIN_CHARS = 40
 INDEX_BLOCKS = 1 << 18
+TASK_PAIRS = 2000
 
 
-def _segment(line: Column, length: Column, number: int, shift: int, edits: int) -> Column:
+def _segment(line: Column, length: Column, number: Column, shift: Column, edits: int) -> Column:
     """Key of the text where a line of ``length`` characters has segment ``number``, moved by ``shift``."""
     cut = lambda i: F.floor(length * i / (edits + 1)).cast("int")
-    begin = cut(number)
-    return F.xxhash64(length, F.lit(number), F.substring(line, begin + shift + 1, cut(number + 1) - begin))
+    return F.xxhash64(length, number, F.substring(line, cut(number) + shift + 1, cut(number + 1) - cut(number)))
 
 
-def index_keys(line: Column, edits: int) -> list[Column]:
-    return [_segment(line, F.length(line), i, 0, edits) for i in range(edits + 1)]
+def index_keys(line: Column, length: Column, edits: int) -> Column:
+    """Keys of the line's own segments."""
+    return F.transform(F.array(*map(F.lit, range(edits + 1))), lambda i: _segment(line, length, i, F.lit(0), edits))
 
 
-def probe_keys(line: Column, edits: int) -> list[Column]:
+def probe_keys(line: Column, length: Column, edits: int) -> Column:
     """Segments that a line up to ``edits`` shorter may share; the line's own segments are left out."""
-    keys = []
-    for less in range(edits + 1):
-        for i in range(edits + 1):
-            after = edits - i
-            keys += [_segment(line, F.length(line) - less, i, shift, edits)
-                     for shift in range(max(-i, less - after), min(i, less + after) + 1) if less or shift]
-    return keys
+    moves = [(less, i, shift) for less in range(edits + 1) for i in range(edits + 1)
+             for shift in range(max(-i, less - edits + i), min(i, less + edits - i) + 1) if less or shift]
+    moves = F.array(*[F.struct(*[F.lit(x).alias(n) for n, x in zip(("less", "number", "shift"), m)]) for m in moves])
+    return F.transform(moves, lambda m: _segment(line, length - m["less"], m["number"], m["shift"], edits))
 
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether the edit distance of two strings is at most ``edits``.
+def characters(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
+
+
+def within_edits(a: str, b: str, edits: int) -> Column:
+    """Whether the edit distance of two columns of ``characters`` is at most ``edits``.
 
     For each number of errors a word holds the diagonals that can be reached, as
-    one bit each, and every character of ``b`` moves all of them at once.  The
-    characters of ``a`` travel with the state, so they are split off only once.
+    one bit each, and every character of ``b`` moves all of them at once.
     """
-    chars = lambda s: F.regexp_extract_all(s, F.lit("(?s)."), F.lit(0))
     long = lambda x: F.lit(x).cast("bigint")
     left = lambda x: F.call_function("shiftleft", x, F.lit(1)).bitwiseAND(long((1 << 2 * edits + 1) - 1))
-    start = F.struct(F.lit(0).alias("at"), chars(a).alias("pattern"), *[long(((1 << e + 1) - 1) << edits).alias(f"r{e}") for e in range(edits + 1)])
+    equal = F.transform(b, lambda char, at: reduce(Column.bitwiseOR, [
+        F.when(F.get(F.col(a), at + d) == char, long(1 << d + edits)).otherwise(long(0))
+        for d in range(-edits, edits + 1)]))
 
-    def step(state: Column, char: Column) -> Column:
-        equal = reduce(Column.bitwiseOR, [
-            F.when(F.get(state["pattern"], state["at"] + d) == char, long(1 << d + edits)).otherwise(long(0))
-            for d in range(-edits, edits + 1)])
-        reached = [state["r0"].bitwiseAND(equal)]
+    def step(state: Column, same: Column) -> Column:
+        reached = [state["r0"].bitwiseAND(same)]
         for e in range(1, edits + 1):
             fewer = state[f"r{e - 1}"]
-            reached.append(state[f"r{e}"].bitwiseAND(equal).bitwiseOR(fewer).bitwiseOR(F.shiftright(fewer, 1))
+            reached.append(state[f"r{e}"].bitwiseAND(same).bitwiseOR(fewer).bitwiseOR(F.shiftright(fewer, 1))
                            .bitwiseOR(left(reached[-1])))
-        return F.struct((state["at"] + 1).alias("at"), state["pattern"].alias("pattern"),
-                        *[r.alias(f"r{e}") for e, r in enumerate(reached)])
+        return F.struct(*[r.alias(f"r{e}") for e, r in enumerate(reached)])
 
-    last = F.aggregate(chars(b), start, step)[f"r{edits}"]
-    gap = F.length(a) - F.length(b)
-    return (F.abs(gap) <= edits) & (F.call_function("shiftright", last, gap + edits).bitwiseAND(long(1)) == 1)
+    start = F.struct(*[long(((1 << e + 1) - 1) << edits).alias(f"r{e}") for e in range(edits + 1)])
+    last = F.aggregate(equal, start, step)[f"r{edits}"]
+    gap = F.size(a) - F.size(b)
+    return F.when(F.abs(gap) <= edits, F.call_function("shiftright", last, gap + edits).bitwiseAND(long(1)) == 1) \
+        .otherwise(F.lit(False))
 
 
 def _near_lines(docs: DataFrame, lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
@@ -82,8 +83,8 @@ def _near_lines(docs: DataFrame, lines: DataFrame, edits: int, min_chars: int) -
                .where("low <> high").select("key"))
     same_place = bloom.possible(entries, "key", bloom.build(written(crowded, "crowded_keys"), "key"))
     text = docs.select(F.explode(F.split("text", "\n")).alias("line")).where(F.length("line") >= min_chars)
-    text = text.select("line", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"))
-    probes = text.select("h", "g", F.explode(F.array(*probe_keys(F.col("line"), edits))).alias("key"))
+    text = text.select("line", F.length("line").alias("n"), F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"))
+    probes = text.select("h", "g", F.explode(probe_keys(F.col("line"), F.col("n"), edits)).alias("key"))
     moved = bloom.possible(probes, "key", bloom.build(entries, "key", INDEX_BLOCKS), INDEX_BLOCKS)
     seekers = written(same_place.unionByName(moved).distinct(), "seekers")
     sought = written(bloom.possible(entries, "key", bloom.build(seekers, "key")).distinct(), "sought")
@@ -93,10 +94,13 @@ def _near_lines(docs: DataFrame, lines: DataFrame, edits: int, min_chars: int) -
              .distinct().select("a.h", "a.g", F.col("b.h").alias("h2"), F.col("b.g").alias("g2")))
     pairs = written(pairs, "line_pairs")
     wanted = pairs.select(F.explode(F.array("h", "h2")).alias("h"))
-    text = written(bloom.possible(text, "h", bloom.build(wanted, "h")).groupBy("h", "g")
-                   .agg(F.first("line").alias("line")), "pair_lines")
-    return (pairs.join(text, ["h", "g"]).join(text.toDF("h2", "g2", "line2"), ["h2", "g2"])
-            .where(within_edits(F.col("line"), F.col("line2"), edits)).select("h", "g", "h2", "g2"))
+    text = written(bloom.possible(text.select("line", "h", "g"), "h", bloom.build(wanted, "h")).groupBy("h", "g")
+                   .agg(F.first("line").alias("line")).select("h", "g", characters(F.col("line")).alias("line")),
+                   "pair_lines")
+    both = pairs.join(text, ["h", "g"]).join(text.toDF("h2", "g2", "line2"), ["h2", "g2"])
+    tasks = math.ceil((pairs.count() + 1) / TASK_PAIRS)
+    return written(both.repartition(tasks, "h", "g", "h2", "g2").select(
+        "h", "g", "h2", "g2", within_edits("line", "line2", edits).alias("near")), "compared").where("near").drop("near")
 
 
 def dedup_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS,
@@ -111,11 +115,11 @@ def dedup_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS,
     The columns named in ``carry`` come back in the struct ``others``.
     """
     docs, others = keyed(docs, carry), ["others"] if carry else []
-    line = F.col("line")
     lines = written(docs.select("at", "row", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
                     .where(F.length("line") >= min_chars)
+                    .withColumn("n", F.length("line"))
                     .select("at", "row", "pos", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"),
-                            F.array(*index_keys(line, edits)).alias("keys")), "lines")
+                            index_keys(F.col("line"), F.col("n"), edits).alias("keys")), "lines")
     place = F.struct("at", "row", "pos")
     firsts = written(lines.groupBy("h", "g").agg(F.min(place).alias("first"), F.count("*").alias("n")), "first_lines")
     near = _near_lines(docs, lines, edits, min_chars)
