@@ -4,7 +4,8 @@ Two lines within ``edits`` edits share one of ``edits + 1`` segments, at a place
 that is shifted by no more than the edits.  Every line is indexed by its own
 segments with its length, and probes the segments that lines of its length or a
 little shorter could have.  A blocked Bloom filter of the index drops most
-probes before they are shuffled.  Pairs that meet are compared by an edit
+probes before they are shuffled.  Lines that meet and agree in their letter
+counts are compared by an edit
 distance that keeps one bit for each diagonal near the main one.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import math
 from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ EDITS = 2
 MIN_CHARS = 40
 INDEX_BLOCKS = 1 << 18
 TASK_PAIRS = 2000
+#: Letters whose counts tell most lines apart before they are paired.
+LETTERS = "etaoinsrhldu"
 
 
 def _segment(line: Column, length: Column, number: Column, shift: Column, edits: int) -> Column:
@@ -49,6 +53,11 @@ def characters(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
 
 
+def letters(text: Column) -> Column:
+    """How often each of LETTERS occurs; one edit changes two of these counts by one at most."""
+    return F.struct(*[(F.length(text) - F.length(F.translate(text, x, ""))).alias(x) for x in LETTERS])
+
+
 def within_edits(a: str, b: str, edits: int) -> Column:
     """Whether the edit distance of two columns of ``characters`` is at most ``edits``.
 
@@ -88,18 +97,23 @@ def _near_lines(docs: DataFrame, lines: DataFrame, edits: int, min_chars: int) -
     moved = bloom.possible(probes, "key", bloom.build(entries, "key", INDEX_BLOCKS), INDEX_BLOCKS)
     seekers = written(same_place.unionByName(moved).distinct(), "seekers")
     sought = written(bloom.possible(entries, "key", bloom.build(seekers, "key")).distinct(), "sought")
+    wanted = seekers.select("h").unionByName(sought.select("h"))
+    text = written(bloom.possible(text.select("line", "h", "g"), "h", bloom.build(wanted, "h")).groupBy("h", "g")
+                   .agg(F.first("line").alias("line"))
+                   .select("h", "g", "line", letters(F.col("line")).alias("letters")), "candidate_lines")
+    counts = text.select("h", "g", "letters")
+    seekers, sought = seekers.join(counts, ["h", "g"]), sought.join(counts, ["h", "g"]).toDF("h2", "g2", "key", "letters2")
     one, two = F.struct("h", "g"), F.struct(F.col("h2").alias("h"), F.col("g2").alias("g"))
-    pairs = (seekers.join(sought.toDF("h2", "g2", "key"), "key").where(one != two)
+    differ = reduce(add, [F.abs(F.col(f"letters.{x}") - F.col(f"letters2.{x}")) for x in LETTERS])
+    pairs = (seekers.join(sought, (seekers["key"] == sought["key"]) & (one != two) & (differ <= 2 * edits))
              .select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b"))
              .distinct().select("a.h", "a.g", F.col("b.h").alias("h2"), F.col("b.g").alias("g2")))
-    pairs = written(pairs, "line_pairs")
-    wanted = pairs.select(F.explode(F.array("h", "h2")).alias("h"))
-    text = written(bloom.possible(text.select("line", "h", "g"), "h", bloom.build(wanted, "h")).groupBy("h", "g")
-                   .agg(F.first("line").alias("line")).select("h", "g", characters(F.col("line")).alias("line")),
-                   "pair_lines")
+    pairs, text = written(pairs, "line_pairs"), text.drop("letters")
     both = pairs.join(text, ["h", "g"]).join(text.toDF("h2", "g2", "line2"), ["h2", "g2"])
     tasks = math.ceil((pairs.count() + 1) / TASK_PAIRS)
-    return written(both.repartition(tasks, "h", "g", "h2", "g2").select(
+    both = both.repartition(tasks, "h", "g", "h2", "g2").withColumns(
+        {"line": characters(F.col("line")), "line2": characters(F.col("line2"))})
+    return written(both.select(
         "h", "g", "h2", "g2", within_edits("line", "line2", edits).alias("near")), "compared").where("near").drop("near")
 
 
