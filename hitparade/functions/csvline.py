@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from .text import to_int32
 
 # One comma-prefixed field: a quoted field with doubled quotes, or a run of non-commas.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def raw_fields(line: Column) -> Column:

@@ -10,7 +10,7 @@ DAY_MONTH_PATTERN = r"^[0-9]{1,2} (" + "|".join(MONTH_NAMES) + r")$"
 # Leading or trailing white space (Unicode-aware).
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
 # An optional sign and decimal digits: the only text that reads as an integer.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def strip_space(text: Column) -> Column:

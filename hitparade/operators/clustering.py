@@ -3,7 +3,7 @@
 MLlib's KMeans (k-means|| start with a fixed seed) finds the clustering.  Its
 stopping rule leaves centres that may still move a little, so Lloyd steps
 follow as DataFrame operations (assign to the nearest centre, average per
-cluster) until no centre moves: then every centre is the mean of its rows and
+cluster) until no row changes its cluster: then every centre is the mean of its rows and
 every row sits with its nearest centre.  Only the k centres reach the driver.
 Clusters are numbered by ascending centre coordinates.
 """
@@ -17,8 +17,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_POLISH_STEPS = 100
-
 
 def _sqdist(cols: Sequence[str], centre: Sequence[float]) -> Column:
     expr = None
@@ -30,33 +28,32 @@ def _sqdist(cols: Sequence[str], centre: Sequence[float]) -> Column:
 
 def nearest(cols: Sequence[str], centres: list[list[float]]) -> Column:
     """Index of the nearest centre (the first one on a tie)."""
-    best = F.struct(_sqdist(cols, centres[0]).alias("d"), F.lit(0).alias("i"))
-    for i, c in enumerate(centres[1:], start=1):
-        cand = F.struct(_sqdist(cols, c).alias("d"), F.lit(i).alias("i"))
-        best = F.when(cand.getField("d") < best.getField("d"), cand).otherwise(best)
-    return best.getField("i")
+    return F.least(*[F.struct(_sqdist(cols, c).alias("d"), F.lit(i).alias("i"))
+                     for i, c in enumerate(centres)], F.lit(None))["i"]
 
 
-def _means(df: DataFrame, cols: Sequence[str], cluster: Column, k: int, old: list[list[float]]):
-    rows = df.groupBy(cluster.alias("_c")).agg(*[F.avg(c).alias(c) for c in cols]).collect()
-    new = [list(c) for c in old]
-    for r in rows:
-        new[r["_c"]] = [r[c] for c in cols]
-    return new
+def _means(df: DataFrame, cols: Sequence[str], centres: list[list[float]]) -> list[list[float]]:
+    """The mean of each cluster; an empty one starts anew at the row farthest from its centre."""
+    rows = df.groupBy(nearest(cols, centres).alias("_c")).agg(*[F.avg(c).alias(c) for c in cols]).collect()
+    means = {r["_c"]: [r[c] for c in cols] for r in rows if r["_c"] is not None}
+    empty = [i for i in range(len(centres)) if i not in means]
+    if empty:
+        gap = F.least(*[_sqdist(cols, c) for c in means.values()], F.lit(None))
+        far = df.select(*cols).distinct().orderBy(F.desc(gap), *cols).limit(len(empty)).collect()
+        means |= {i: [float(r[c]) for c in cols] for i, r in zip(empty, far)}
+    return [means.get(i, c) for i, c in enumerate(centres)]
 
 
 def fit_kmeans(df: DataFrame, cols: Sequence[str], k: int, seed: int = 42,
-               max_iter: int = 100, tol: float = 1e-4) -> list[list[float]]:
+               max_iter: int = 300, tol: float = 0.0) -> list[list[float]]:
     """Centres of a k-means fixed point on ``cols``, sorted ascending."""
     assembled = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(df)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features").fit(assembled)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(MAX_POLISH_STEPS):
-        new = _means(df, cols, nearest(cols, centres), len(centres), centres)
-        if new == centres:
-            break
-        centres = new
-    return sorted(centres)
+    while True:
+        before, centres = centres, _means(df, cols, centres)
+        if df.where(nearest(cols, before) != nearest(cols, centres)).isEmpty():
+            return sorted(centres)
 
 
 def assign(df: DataFrame, cols: Sequence[str], centres: list[list[float]], out: str = "cluster") -> DataFrame:

@@ -97,13 +97,13 @@ def min_max_scale(df: DataFrame, cols: Sequence[str], fit_on=None, suffix: str =
 
 
 def standard_scale(df: DataFrame, cols: Sequence[str], suffix: str = "_z") -> DataFrame:
-    """Add ``<col><suffix> = (x - mean) / population deviation``; a zero deviation counts as 1."""
+    """Add ``<col><suffix> = (x - mean) / population deviation``; a constant column becomes 0."""
     stats = df.agg(*[F.avg(c).alias(f"_m_{c}") for c in cols],
-                   *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols])
+                   *[F.when(F.min(c) != F.max(c), F.stddev_pop(c)).alias(f"_s_{c}") for c in cols])
     joined = df.crossJoin(F.broadcast(stats))
     for c in cols:
-        sd = F.when(F.col(f"_s_{c}") == 0, F.lit(1.0)).otherwise(F.col(f"_s_{c}"))
-        joined = joined.withColumn(f"{c}{suffix}", (F.col(c) - F.col(f"_m_{c}")) / sd)
+        scaled = F.coalesce((F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}"), F.lit(0.0))
+        joined = joined.withColumn(f"{c}{suffix}", F.when(F.col(c).isNotNull(), scaled))
     return joined.drop(*[f"_m_{c}" for c in cols], *[f"_s_{c}" for c in cols])
 
 

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Up to this many keys a single ordered window is cheaper than range buckets.
-SINGLE_WINDOW_MAX_KEYS = 200_000
 DEFAULT_BUCKETS = 64
 
 
@@ -41,18 +39,12 @@ def range_bucket(col: Column, bounds: list) -> Column:
 
 
 def running_sum(per_key: DataFrame, order_col: str, value_col: str, out_col: str,
-                max_single: int = SINGLE_WINDOW_MAX_KEYS,
                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``out_col``: the sum of ``value_col`` over rows with ``order_col`` at or before this row's.
 
-    ``per_key`` holds one row per non-null ``order_col`` value.  Small inputs use
-    one ordered window; larger ones are cut into key ranges whose totals (one
-    row per range, so bounded by ``buckets``) are broadcast as offsets.
+    ``per_key`` holds one row per non-null ``order_col`` value.  The keys are cut
+    into ranges, whose totals (at most ``buckets`` rows) are broadcast as offsets.
     """
-    n = per_key.count()
-    if n <= max_single:
-        w = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return per_key.withColumn(out_col, F.sum(value_col).over(w))
     bounds = _range_bounds(per_key, order_col, buckets)
     keyed = per_key.withColumn("_bucket", range_bucket(F.col(order_col), bounds))
     totals = keyed.groupBy("_bucket").agg(F.sum(value_col).alias("_bucket_total"))
@@ -67,10 +59,9 @@ def running_sum(per_key: DataFrame, order_col: str, value_col: str, out_col: str
             .drop("_bucket", "_within", "_offset"))
 
 
-def row_offsets(per_group: DataFrame, order_col: str, count_col: str, out_col: str,
-                max_single: int = SINGLE_WINDOW_MAX_KEYS) -> DataFrame:
+def row_offsets(per_group: DataFrame, order_col: str, count_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: how many rows all groups ordered before this one hold."""
-    summed = running_sum(per_group, order_col, count_col, "_through", max_single=max_single)
+    summed = running_sum(per_group, order_col, count_col, "_through")
     return summed.withColumn(out_col, F.col("_through") - F.col(count_col)).drop("_through")
 
 

@@ -116,13 +116,19 @@ def pearson(sxy: Column, sxx: Column, syy: Column) -> Column:
     return F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
 
 
+def from_least(df: DataFrame, cols: Sequence[str]) -> dict[str, Column]:
+    """Each column less its smallest value, so that the co-moments of a constant column are exactly 0."""
+    least = df.agg(*[F.min(present(df, c)).alias(c) for c in cols]).first()
+    return {c: present(df, c) - F.lit(least[c]) for c in cols}
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``cols`` over rows where both are present.
 
     One pass computes the co-moments of every unordered pair; the diagonal is
     1 unless the column is constant or nearly empty.
     """
-    vals = {c: present(df, c) for c in cols}
+    vals = from_least(df, cols)
     aggs, pairs = [], []
     for i, a in enumerate(cols):
         for j in range(i, len(cols)):
@@ -146,10 +152,10 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def correlation_with(df: DataFrame, target: str, cols: Sequence[str]) -> DataFrame:
     """Pearson r of each of ``cols`` with ``target``: ``(feature, r)``."""
-    t = present(df, target)
-    aggs = []
+    vals = from_least(df, [target, *cols])
+    t, aggs = vals[target], []
     for i, c in enumerate(cols):
-        v = present(df, c)
+        v = vals[c]
         aggs += [F.regr_sxy(t, v).alias(f"sxy__{i}"), F.regr_sxx(t, v).alias(f"sxx__{i}"),
                  F.regr_syy(t, v).alias(f"syy__{i}")]
     one = df.agg(*aggs)

@@ -36,7 +36,7 @@ def usable(df: DataFrame) -> DataFrame:
                   & F.col("restaurant_score").isNotNull() & F.col("attraction_score").isNotNull())
     flag = (F.lower(F.trim(F.col("room_type"))) == ENTIRE_HOME).cast("int")
     return (ok.select("listing_id", "price", F.coalesce(flag, F.lit(0)).alias("entire_home"),
-                      F.col("bedrooms").cast("double").alias("bedrooms"), "restaurant_score",
+                      F.log1p(F.col("bedrooms").cast("double")).alias("bedrooms"), "restaurant_score",
                       "attraction_score")
             .withColumn("log_price", F.log("price")))
 

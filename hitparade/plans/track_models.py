@@ -97,7 +97,7 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and share of misclassified rows per split."""
-    return ME.error_rate(_predictions(spark, data_dir), "split", "dance_code", "predicted")
+    return ME.error_rate(_predictions(spark, data_dir), "split", "dance_code", "predicted", ("train", "test"))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,7 @@ def test_model_comparison(spark, sf_dir):
     assert set(out) == {"linear", "forest", "mean"}
     assert len({r.test_rows for r in out.values()}) == 1
     assert out["forest"].rmse < out["mean"].rmse
+    assert out["linear"].rmse < out["mean"].rmse
     imp = L.price_feature_importance(spark, sf_dir).toPandas()
     assert math.isclose(imp.importance.sum(), 1.0) and (imp.importance >= 0).all()
 
