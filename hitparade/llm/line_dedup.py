@@ -5,13 +5,12 @@ that is shifted by no more than the edits.  Every line is indexed by its own
 segments with its length, and probes the segments that lines of its length or a
 little shorter could have.  A blocked Bloom filter of the index drops most
 probes before they are shuffled.  Lines that meet and agree in their letter
-counts are compared by an edit
-distance that keeps one bit for each diagonal near the main one.
+counts are compared by Spark's edit distance, which fills only a band around the
+main diagonal.
 """
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 from operator import add
 
@@ -25,7 +24,6 @@ EDITS = 2
 #: Shorter lines repeat by nature, such as headings, brackets and greetings, and always stay.
 MIN_CHARS = 40
 INDEX_BLOCKS = 1 << 18
-TASK_PAIRS = 2000
 #: Letters whose counts tell most lines apart before they are paired.
 LETTERS = "etaoinsrhldu"
 
@@ -49,44 +47,13 @@ def probe_keys(line: Column, length: Column, edits: int) -> Column:
     return F.transform(moves, lambda m: _segment(line, length - m["less"], m["number"], m["shift"], edits))
 
 
-def characters(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
-
-
 def letters(text: Column) -> Column:
     """How often each of LETTERS occurs; one edit changes two of these counts by one at most."""
     return F.struct(*[(F.length(text) - F.length(F.translate(text, x, ""))).alias(x) for x in LETTERS])
 
 
-def within_edits(a: str, b: str, edits: int) -> Column:
-    """Whether the edit distance of two columns of ``characters`` is at most ``edits``.
-
-    For each number of errors a word holds the diagonals that can be reached, as
-    one bit each, and every character of ``b`` moves all of them at once.
-    """
-    long = lambda x: F.lit(x).cast("bigint")
-    left = lambda x: F.call_function("shiftleft", x, F.lit(1)).bitwiseAND(long((1 << 2 * edits + 1) - 1))
-    equal = F.transform(b, lambda char, at: reduce(Column.bitwiseOR, [
-        F.when(F.get(F.col(a), at + d) == char, long(1 << d + edits)).otherwise(long(0))
-        for d in range(-edits, edits + 1)]))
-
-    def step(state: Column, same: Column) -> Column:
-        reached = [state["r0"].bitwiseAND(same)]
-        for e in range(1, edits + 1):
-            fewer = state[f"r{e - 1}"]
-            reached.append(state[f"r{e}"].bitwiseAND(same).bitwiseOR(fewer).bitwiseOR(F.shiftright(fewer, 1))
-                           .bitwiseOR(left(reached[-1])))
-        return F.struct(*[r.alias(f"r{e}") for e, r in enumerate(reached)])
-
-    start = F.struct(*[long(((1 << e + 1) - 1) << edits).alias(f"r{e}") for e in range(edits + 1)])
-    last = F.aggregate(equal, start, step)[f"r{edits}"]
-    gap = F.size(a) - F.size(b)
-    return F.when(F.abs(gap) <= edits, F.call_function("shiftright", last, gap + edits).bitwiseAND(long(1)) == 1) \
-        .otherwise(F.lit(False))
-
-
-def _near_lines(docs: DataFrame, lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """Pairs of different lines (h, g) and (h2, g2) within ``edits`` edits."""
+def _near_lines(docs: DataFrame, lines: DataFrame, firsts: DataFrame, edits: int, min_chars: int) -> DataFrame:
+    """Lines (h, g) that are within ``edits`` edits of a different line that occurs first."""
     entries = lines.select("h", "g", F.explode("keys").alias("key"))
     crowded = (entries.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high"))
                .where("low <> high").select("key"))
@@ -108,13 +75,15 @@ def _near_lines(docs: DataFrame, lines: DataFrame, edits: int, min_chars: int) -
     pairs = (seekers.join(sought, (seekers["key"] == sought["key"]) & (one != two) & (differ <= 2 * edits))
              .select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b"))
              .distinct().select("a.h", "a.g", F.col("b.h").alias("h2"), F.col("b.g").alias("g2")))
-    pairs, text = written(pairs, "line_pairs"), text.drop("letters")
-    both = pairs.join(text, ["h", "g"]).join(text.toDF("h2", "g2", "line2"), ["h2", "g2"])
-    tasks = math.ceil((pairs.count() + 1) / TASK_PAIRS)
-    both = both.repartition(tasks, "h", "g", "h2", "g2").withColumns(
-        {"line": characters(F.col("line")), "line2": characters(F.col("line2"))})
-    return written(both.select(
-        "h", "g", "h2", "g2", within_edits("line", "line2", edits).alias("near")), "compared").where("near").drop("near")
+    places = firsts.select("h", "g", "first")
+    pairs = pairs.join(places, ["h", "g"]).join(places.toDF("h2", "g2", "first2"), ["h2", "g2"])
+    later, earlier = (F.when(F.col("first") > F.col("first2"), x).otherwise(y) for x, y in ((one, two), (two, one)))
+    pairs = written(pairs.select(later.alias("l"), earlier.alias("e"))
+                    .select("l.*", F.col("e.h").alias("h2"), F.col("e.g").alias("g2")), "line_pairs")
+    text = text.drop("letters")
+    near = F.levenshtein("line", "line2", edits) >= 0
+    return (pairs.join(text, ["h", "g"]).join(text.toDF("h2", "g2", "line2"), ["h2", "g2"]).where(near)
+            .select("h", "g").distinct())
 
 
 def dedup_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS,
@@ -136,12 +105,7 @@ def dedup_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS,
                             index_keys(F.col("line"), F.col("n"), edits).alias("keys")), "lines")
     place = F.struct("at", "row", "pos")
     firsts = written(lines.groupBy("h", "g").agg(F.min(place).alias("first"), F.count("*").alias("n")), "first_lines")
-    near = _near_lines(docs, lines, edits, min_chars)
-    near = near.join(firsts.select("h", "g", "first"), ["h", "g"]).join(
-        firsts.select(F.col("h").alias("h2"), F.col("g").alias("g2"), F.col("first").alias("first2")), ["h2", "g2"])
-    later = F.when(F.col("first") > F.col("first2"), F.struct("h", "g")) \
-        .otherwise(F.struct(F.col("h2").alias("h"), F.col("g2").alias("g")))
-    near = near.select(later.alias("l")).select("l.*").distinct().withColumn("near", F.lit(True))
+    near = _near_lines(docs, lines, firsts, edits, min_chars).withColumn("near", F.lit(True))
     verdicts = written(firsts.join(near, ["h", "g"], "left").where("n > 1 or near")
                        .select("h", "g", "first", F.coalesce("near", F.lit(False)).alias("near")), "line_verdicts")
     removed = (lines.join(verdicts, ["h", "g"]).where(F.col("near") | (place != F.col("first")))
