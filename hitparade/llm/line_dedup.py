@@ -62,7 +62,8 @@ def _near_lines(docs: DataFrame, lines: DataFrame, firsts: DataFrame, edits: int
     text = text.select("line", F.length("line").alias("n"), F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"))
     probes = text.select("h", "g", F.explode(probe_keys(F.col("line"), F.col("n"), edits)).alias("key"))
     moved = bloom.possible(probes, "key", bloom.build(entries, "key", INDEX_BLOCKS), INDEX_BLOCKS)
-    seekers = written(same_place.unionByName(moved).distinct(), "seekers")
+    seekers = written(same_place.withColumn("both_seek", F.lit(True))
+                      .unionByName(moved.withColumn("both_seek", F.lit(False))).distinct(), "seekers")
     sought = written(bloom.possible(entries, "key", bloom.build(seekers, "key")).distinct(), "sought")
     wanted = seekers.select("h").unionByName(sought.select("h"))
     text = written(bloom.possible(text.select("line", "h", "g"), "h", bloom.build(wanted, "h")).groupBy("h", "g")
@@ -72,7 +73,8 @@ def _near_lines(docs: DataFrame, lines: DataFrame, firsts: DataFrame, edits: int
     seekers, sought = seekers.join(counts, ["h", "g"]), sought.join(counts, ["h", "g"]).toDF("h2", "g2", "key", "letters2")
     one, two = F.struct("h", "g"), F.struct(F.col("h2").alias("h"), F.col("g2").alias("g"))
     differ = reduce(add, [F.abs(F.col(f"letters.{x}") - F.col(f"letters2.{x}")) for x in LETTERS])
-    pairs = (seekers.join(sought, (seekers["key"] == sought["key"]) & (one != two) & (differ <= 2 * edits))
+    pairs = (seekers.join(sought, (seekers["key"] == sought["key"]) & (one != two)
+                          & (~F.col("both_seek") | (one < two)) & (differ <= 2 * edits))
              .select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b"))
              .distinct().select("a.h", "a.g", F.col("b.h").alias("h2"), F.col("b.g").alias("g2")))
     places = firsts.select("h", "g", "first")
