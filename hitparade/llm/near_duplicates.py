@@ -2,13 +2,14 @@
 
 1. One pass over the texts gives each document the size and a 128-bit
    fingerprint of its shingle set, band keys over MinHash samples, and an *odd
-   sketch*: a 256-bit map in which each sample flips one bit.  The number of
-   ones in the XOR of two sketches estimates how many samples differ, most
-   precisely where similarity is high.
+   sketch*: a map of 1024 bits in which each of up to 1024 further samples, the
+   least hash of each bin, flips one bit.  The number of ones in the XOR of two
+   sketches tells how many samples differ, most precisely at high similarity.
 2. Documents with equal sets form one class and are represented by one of them.
-3. In every band bucket each member is held against one leader; of all its
-   leaders a member keeps the one whose sketch is nearest.  The pair is
-   confirmed on both full sets.
+3. In every band bucket each member is held against one member of the bucket's
+   largest component; of all these a member keeps the one whose sketch is
+   nearest, and the pair is confirmed on both full sets.  Such rounds repeat with
+   other random members while they shrink what is left to compare.
 4. Buckets that still hold several components compare the members outside the
    largest one with all others by sketch, so no link between components that
    share a bucket is lost.  Pairs inside a component are never listed.
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 from operator import add
 
 import numpy as np
@@ -32,10 +34,11 @@ from hitparade.llm.staging import written
 #: 25 bands of 5 samples: a pair of similarity 0.8 shares no bucket with probability 5e-5.
 BANDS, ROWS = 25, 5
 SAMPLES = BANDS * ROWS
-SKETCH_WORDS = 4
-#: Ones in the XOR of two sketches above which two sets of similarity 0.8 are unlikely (below 1e-4).
-#: At 0.8 about 25 of 125 samples differ and flip 50 bits of 256, some of them twice: 42 ones, deviation 8.
-FAR_BITS = 74
+#: Bits of a sketch, and bins of hashes that give one sample each.
+BITS = 1024
+SKETCH_WORDS = BITS // 64
+#: Standard deviations above the expected ones at the wanted similarity: a true pair is lost with 3e-5.
+SURE = 4
 
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 2**63, SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -57,7 +60,7 @@ def _shingle_sets(texts: textbytes.Texts, size: int) -> tuple[np.ndarray, np.nda
         short = (counts == n)[words.rows]
         whole, at = textbytes.shingles(hashes[short], words.rows[short], n)
         found, rows = np.concatenate([found, textbytes.mix(whole + np.uint64(n))]), np.concatenate([rows, at])
-    found, rows = textbytes.unique_per_row(found, rows)
+    found, rows = textbytes.unique_per_row(textbytes.mix(found), rows)
     return found, np.searchsorted(rows, np.arange(len(texts) + 1))
 
 
@@ -74,8 +77,13 @@ def _signatures(texts: textbytes.Texts, size: int) -> dict[str, np.ndarray]:
     sketch, bands = np.zeros((n, SKETCH_WORDS), np.uint64), np.zeros((n, BANDS), np.uint64)
     for k in range(SAMPLES if len(full) else 0):
         least = textbytes.mix(np.minimum.reduceat(found * _MULTIPLIERS[k], starts) + np.uint64(k))
-        sketch[full, (least >> np.uint64(62)).astype(int)] ^= np.uint64(1) << (least & np.uint64(63))
         bands[full, k // ROWS] = textbytes.mix(bands[full, k // ROWS] + least)
+    rows = np.repeat(np.arange(n), np.diff(bounds))
+    bins = found // np.uint64(2**64 // BITS)
+    first = np.ones(len(found), bool)
+    first[1:] = (bins[1:] != bins[:-1]) | (rows[1:] != rows[:-1])
+    bit = textbytes.mix(found[first]) % np.uint64(BITS)
+    np.bitwise_xor.at(sketch, (rows[first], (bit // np.uint64(64)).astype(int)), np.uint64(1) << bit % np.uint64(64))
     return out | {f"sketch_{i}": sketch[:, i] for i in range(SKETCH_WORDS)} | {"bands": bands}
 
 
@@ -110,12 +118,34 @@ def shingle_sets(docs: DataFrame, shingle: int = 5) -> DataFrame:
             .mapInArrow(run, "doc_id long, shingles array<long>"))
 
 
-def _sketches_near(left: str, right: str) -> Column:
+def _differing_bits(left: str, right: str) -> Column:
     ones = [F.bit_count(F.col(f"{left}.sketch_{i}").bitwiseXOR(F.col(f"{right}.sketch_{i}")))
             for i in range(SKETCH_WORDS)]
     return reduce(add, ones)
 
 
+def _most_bits(size: Column, percent: int) -> Column:
+    """The most bits in which sketches of two sets of ``size`` with the similarity differ.
+
+    Of the bins that the union fills, a share of 1 - similarity has different
+    samples.  Each flips one bit, or two where both sets fill the bin.
+    """
+    alike = percent / 100
+    union = 2 * size / (1 + alike)
+    samples = BITS * (1 - F.exp(-union / BITS))
+    both = 1 - F.exp(-size / BITS)
+    flips = (1 - alike) * samples * (1 + both)
+    steady = F.exp(-4 * flips / BITS)
+    mean = BITS / 2 * (1 - F.sqrt(steady))
+    by_chance = BITS / 4 * (1 - steady) - flips * steady
+    by_sample = (1 - alike) * samples * (alike * (1 - samples / union) * (1 + both) ** 2 + both * (1 - both)) * steady
+    return F.ceil(mean + SURE * F.sqrt(F.greatest(by_chance + by_sample, F.lit(0.0)))).cast("int")
+
+
+def _sketches_near(left: str, right: str) -> Column:
+    return _differing_bits(left, right) <= F.greatest(f"{left}.most_bits", f"{right}.most_bits")
+
+
 def _sizes_allow(left: str, right: str, percent: int) -> Column:
     """Sets of too different sizes cannot reach the similarity."""
     a, b = F.col(f"{left}.n_shingles"), F.col(f"{right}.n_shingles")
@@ -134,6 +164,23 @@ def confirm(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> Da
             .select("a", "b"))
 
 
+def _open_buckets(members: DataFrame, links: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
+    """Members with their component, and the buckets that hold several components.
+
+    A bucket has its size n, its largest component (main, of n_main members) and
+    one member of that (leader, with its sketch s), another one for each ``number``.
+    """
+    parts = connected_components(links).withColumnRenamed("id", "doc_id")
+    placed = written(members.join(parts, "doc_id", "left")
+                     .withColumn("component", F.coalesce("component", "doc_id")), "placed")
+    one = F.struct(F.xxhash64("doc_id", "band", F.lit(number)), F.col("doc_id").alias("leader"), "s")
+    shares = placed.groupBy("band", "key", "component").agg(F.count("*").alias("n_main"), F.min(one).alias("one"))
+    largest = F.max(F.struct("n_main", F.xxhash64("component", "band"), F.col("component").alias("main"), "one"))
+    buckets = (shares.groupBy("band", "key").agg(largest.alias("top"), F.sum("n_main").alias("n"))
+               .where("top.n_main < n").select("band", "key", "n", "top.n_main", "top.main", "top.one.leader", "top.one.s"))
+    return placed, written(buckets, "open_buckets")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets are similar.
 
@@ -148,40 +195,38 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     signed = written(signatures(docs, shingle), "signatures")
     full = signed.where("n_shingles > 0 and doc_id is not null")
 
-    sketch = F.struct("n_shingles", *[f"sketch_{i}" for i in range(SKETCH_WORDS)])
+    sketch = F.struct("n_shingles", _most_bits(F.col("n_shingles"), percent).alias("most_bits"),
+                      *[f"sketch_{i}" for i in range(SKETCH_WORDS)])
     classes = written(full.groupBy("set_hi", "set_lo").agg(
         F.min(F.struct("doc_id", sketch.alias("s"), "bands")).alias("r")).select("set_hi", "set_lo", "r.*"), "classes")
     copies = full.join(classes.select("set_hi", "set_lo", F.col("doc_id").alias("b")), ["set_hi", "set_lo"]) \
         .select(F.col("doc_id").alias("a"), "b").where("a <> b")
 
     keys = classes.select(F.posexplode("bands").alias("band", "key"), "doc_id")
-    order = F.struct(F.xxhash64("doc_id", "band"), "doc_id")
-    leaders = written(keys.groupBy("band", "key").agg(F.min(order)["doc_id"].alias("leader"), F.count("*").alias("n"))
-                      .where("n > 1").select("band", "key", "leader"), "leaders")
-    known = classes.select("doc_id", "s.*")
-    members = written(keys.join(leaders, ["band", "key"]).join(known, "doc_id"), "members")
-
-    led = members.alias("m").join(known.withColumnRenamed("doc_id", "leader").alias("l"), "leader") \
-        .where((F.col("leader") != F.col("m.doc_id")) & _sizes_allow("m", "l", percent)) \
-        .select("m.doc_id", "leader", _sketches_near("m", "l").alias("bits")).where(F.col("bits") <= FAR_BITS)
-    nearest = led.groupBy("doc_id").agg(F.min(F.struct("bits", "leader"))["leader"].alias("leader"))
-    pairs = written(nearest.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
-                    .distinct(), "nearest")
-    links = written(confirm(pairs, docs, shingle, percent), "confirmed")
-
-    placed = written(members.join(connected_components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                     .withColumn("component", F.coalesce("component", "doc_id")), "placed")
-    largest = (placed.groupBy("band", "key", "component").count().groupBy("band", "key")
-               .agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("n"))
-               .where("n > 1").select("band", "key", "main"))
-    open_buckets = written(largest, "open_buckets")
-    rest = written(placed.join(open_buckets, ["band", "key"]), "rest")
+    crowded = keys.groupBy("band", "key").count().where("count > 1").select("band", "key")
+    members = written(keys.join(crowded, ["band", "key"]).join(classes.select("doc_id", "s"), "doc_id"), "members")
+    links, bound, left = copies.limit(0), members.count(), None
+    for number in count():
+        placed, buckets = _open_buckets(members, links, number)
+        work = buckets.agg(F.sum(F.expr("(n - n_main) * n"))).first()[0] or 0
+        if left is not None and (work <= bound or work > left / 2):
+            break
+        left = work
+        near = (placed.alias("m").join(buckets.alias("b"), ["band", "key"])
+                .where((F.col("component") != F.col("main")) & _sizes_allow("m.s", "b.s", percent)
+                       & _sketches_near("m.s", "b.s"))
+                .select("m.doc_id", "b.leader", _differing_bits("m.s", "b.s").alias("bits")))
+        nearest = near.groupBy("doc_id").agg(F.min(F.struct("bits", "leader"))["leader"].alias("leader"))
+        pairs = nearest.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
+        links = written(links.unionByName(confirm(written(pairs.distinct(), "nearest"), docs, shingle, percent)), "confirmed")
+
+    rest = written(placed.join(buckets.select("band", "key", "main"), ["band", "key"]), "rest")
     outside = rest.where("component <> main").alias("o")
     across = (outside.join(rest.alias("m"), (F.col("o.band") == F.col("m.band")) & (F.col("o.key") == F.col("m.key"))
-                           & (F.col("o.component") != F.col("m.component")) & _sizes_allow("o", "m", percent)
-                           & (_sketches_near("o", "m") <= FAR_BITS))
+                           & (F.col("o.component") != F.col("m.component")) & _sizes_allow("o.s", "m.s", percent)
+                           & _sketches_near("o.s", "m.s"))
               .select(F.least("o.doc_id", "m.doc_id").alias("a"), F.greatest("o.doc_id", "m.doc_id").alias("b"))
-              .distinct().join(pairs, ["a", "b"], "left_anti"))
+              .distinct())
     links = links.unionByName(confirm(written(across, "across"), docs, shingle, percent))
 
     groups = written(connected_components(links.unionByName(copies)), "groups")
