@@ -2,7 +2,7 @@
 
 1. One pass over the texts gives each document the size and a 128-bit
    fingerprint of its shingle set, band keys over MinHash samples, and an *odd
-   sketch*: a map of 1024 bits in which each of up to 1024 further samples, the
+   sketch*: a map of 2048 bits in which each of up to 2048 further samples, the
    least hash of each bin, flips one bit.  The number of ones in the XOR of two
    sketches tells how many samples differ, most precisely at high similarity.
 2. Documents with equal sets form one class and are represented by one of them.
@@ -12,7 +12,8 @@
    other random members while they shrink what is left to compare.
 4. Buckets that still hold several components compare the members outside the
    largest one with all others by sketch, so no link between components that
-   share a bucket is lost.  Pairs inside a component are never listed.
+   share a bucket is lost.  A pair is listed in the first bucket it shares, and
+   pairs inside a component never.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from hitparade.llm.staging import written
 BANDS, ROWS = 25, 5
 SAMPLES = BANDS * ROWS
 #: Bits of a sketch, and bins of hashes that give one sample each.
-BITS = 1024
+BITS = 2048
 SKETCH_WORDS = BITS // 64
 #: Standard deviations above the expected ones at the wanted similarity: a true pair is lost with 3e-5.
 SURE = 4
@@ -220,13 +221,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         pairs = nearest.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
         links = written(links.unionByName(confirm(written(pairs.distinct(), "nearest"), docs, shingle, percent)), "confirmed")
 
-    rest = written(placed.join(buckets.select("band", "key", "main"), ["band", "key"]), "rest")
+    earlier = F.slice("bands", F.lit(1), F.col("band")).alias("earlier")
+    rest = written(placed.join(buckets.select("band", "key", "main"), ["band", "key"])
+                   .join(classes.select("doc_id", "bands"), "doc_id").select(placed.columns + ["main", earlier]), "rest")
     outside = rest.where("component <> main").alias("o")
+    once = (F.col("m.component") == F.col("m.main")) | (F.col("o.doc_id") < F.col("m.doc_id"))
     across = (outside.join(rest.alias("m"), (F.col("o.band") == F.col("m.band")) & (F.col("o.key") == F.col("m.key"))
-                           & (F.col("o.component") != F.col("m.component")) & _sizes_allow("o.s", "m.s", percent)
-                           & _sketches_near("o.s", "m.s"))
-              .select(F.least("o.doc_id", "m.doc_id").alias("a"), F.greatest("o.doc_id", "m.doc_id").alias("b"))
-              .distinct())
+                           & (F.col("o.component") != F.col("m.component")) & once & _sizes_allow("o.s", "m.s", percent)
+                           & _sketches_near("o.s", "m.s") & ~F.arrays_overlap("o.earlier", "m.earlier"))
+              .select(F.least("o.doc_id", "m.doc_id").alias("a"), F.greatest("o.doc_id", "m.doc_id").alias("b")))
     links = links.unionByName(confirm(written(across, "across"), docs, shingle, percent))
 
     groups = written(connected_components(links.unionByName(copies)), "groups")
