@@ -6,7 +6,9 @@ segments with its length, and probes the segments that lines of its length or a
 little shorter could have.  A blocked Bloom filter of the index drops most
 probes before they are shuffled.  Lines that meet and agree in their letter
 counts are compared by Spark's edit distance, which fills only a band around the
-main diagonal.
+main diagonal.  Each line is held against the earliest one it meets under a key
+first; this settles most copies, and only the others are held against every
+earlier line they meet.
 """
 
 from __future__ import annotations
@@ -66,26 +68,30 @@ def _near_lines(docs: DataFrame, lines: DataFrame, firsts: DataFrame, edits: int
                       .unionByName(moved.withColumn("both_seek", F.lit(False))).distinct(), "seekers")
     sought = written(bloom.possible(entries, "key", bloom.build(seekers, "key")).distinct(), "sought")
     wanted = seekers.select("h").unionByName(sought.select("h"))
-    text = written(bloom.possible(text.select("line", "h", "g"), "h", bloom.build(wanted, "h")).groupBy("h", "g")
-                   .agg(F.first("line").alias("line"))
-                   .select("h", "g", "line", letters(F.col("line")).alias("letters")), "candidate_lines")
-    counts = text.select("h", "g", "letters")
-    seekers, sought = seekers.join(counts, ["h", "g"]), sought.join(counts, ["h", "g"]).toDF("h2", "g2", "key", "letters2")
-    one, two = F.struct("h", "g"), F.struct(F.col("h2").alias("h"), F.col("g2").alias("g"))
-    differ = reduce(add, [F.abs(F.col(f"letters.{x}") - F.col(f"letters2.{x}")) for x in LETTERS])
-    pairs = (seekers.join(sought, (seekers["key"] == sought["key"]) & (one != two)
-                          & (~F.col("both_seek") | (one < two)) & (differ <= 2 * edits))
-             .select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b"))
-             .distinct().select("a.h", "a.g", F.col("b.h").alias("h2"), F.col("b.g").alias("g2")))
-    places = firsts.select("h", "g", "first")
-    pairs = pairs.join(places, ["h", "g"]).join(places.toDF("h2", "g2", "first2"), ["h2", "g2"])
-    later, earlier = (F.when(F.col("first") > F.col("first2"), x).otherwise(y) for x, y in ((one, two), (two, one)))
-    pairs = written(pairs.select(later.alias("l"), earlier.alias("e"))
-                    .select("l.*", F.col("e.h").alias("h2"), F.col("e.g").alias("g2")), "line_pairs")
-    text = text.drop("letters")
-    near = F.levenshtein("line", "line2", edits) >= 0
-    return (pairs.join(text, ["h", "g"]).join(text.toDF("h2", "g2", "line2"), ["h2", "g2"]).where(near)
-            .select("h", "g").distinct())
+    text = (bloom.possible(text.select("line", "h", "g"), "h", bloom.build(wanted, "h")).groupBy("h", "g")
+            .agg(F.first("line").alias("line")).join(firsts.select("h", "g", "first"), ["h", "g"])
+            .select("h", "g", F.struct("first", "h", "g", letters(F.col("line")).alias("letters"), "line").alias("l")))
+    met = written(seekers.unionByName(sought.withColumn("both_seek", F.lit(None).cast("boolean")))
+                  .join(text, ["h", "g"]), "meeting_lines")
+
+    earliest = met.groupBy("key").agg(F.min("l").alias("e"))
+    settled = written(met.join(earliest, "key").where(_near("l", "e", edits)).select("h", "g").distinct(), "settled_lines")
+
+    met = (met.join(settled.withColumn("settled", F.lit(True)), ["h", "g"], "left")
+           .select("key", "both_seek", "l", F.col("settled").isNull().alias("open")))
+    s, o = met.where("both_seek is not null").alias("s"), met.where("both_seek is null").alias("o")
+    later = F.col("s.l.first") > F.col("o.l.first")
+    pairs = s.join(o, (F.col("s.key") == F.col("o.key")) & (~F.col("s.both_seek") | later)
+                   & F.when(later, F.col("s.open")).otherwise(F.col("o.open")) & _near("s.l", "o.l", edits))
+    rest = pairs.select(F.when(later, F.col("s.l")).otherwise(F.col("o.l")).alias("l")).select("l.h", "l.g")
+    return settled.unionByName(rest.distinct())
+
+
+def _near(one: str, two: str, edits: int) -> Column:
+    """Whether two different lines are within ``edits`` edits; letter counts rule most pairs out first."""
+    differ = reduce(add, [F.abs(F.col(f"{one}.letters.{x}") - F.col(f"{two}.letters.{x}")) for x in LETTERS])
+    return ((F.col(f"{one}.first") != F.col(f"{two}.first")) & (differ <= 2 * edits)
+            & (F.levenshtein(F.col(f"{one}.line"), F.col(f"{two}.line"), edits) >= 0))
 
 
 def dedup_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS,
