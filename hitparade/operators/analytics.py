@@ -27,9 +27,15 @@ def extreme_row(df: DataFrame, col: str, largest: bool, tie_break: str) -> DataF
     return df.where(F.col(col).isNotNull()).orderBy(key, F.col(tie_break).asc()).limit(1)
 
 
+def floored_mean(col: str) -> Column:
+    """Aggregate: the mean of a whole-number column rounded down, exact for any sum that fits in 64 bits; null without values."""
+    total, rows = F.sum(F.col(col).cast("bigint")), F.nullif(F.count(col), F.lit(0))
+    return F.call_function("div", total - F.pmod(total, rows), rows)
+
+
 def floor_average(df: DataFrame, col: str, alias: str) -> DataFrame:
     """One row: the mean of the non-null ``col`` rounded down; null when there is none."""
-    return df.agg(F.floor(F.avg(col)).cast("bigint").alias(alias))
+    return df.agg(floored_mean(col).alias(alias))
 
 
 def above_average(df: DataFrame, col: str) -> DataFrame:

@@ -98,14 +98,14 @@ def monthly_average_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Floored mean sales per calendar month, years pooled; a null date counts as December."""
     weeks = chart_weeks(spark, data_dir)
     return (weeks.groupBy(month_name(F.col("week_ending")).alias("month"))
-            .agg(F.floor(F.avg("sales")).cast("bigint").alias("average_sales")))
+            .agg(A.floored_mean("sales").alias("average_sales")))
 
 
 def quarterly_average_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Floored mean sales per quarter, years pooled; a null date counts as Q4."""
     weeks = chart_weeks(spark, data_dir)
     return (weeks.groupBy(quarter_label(F.col("week_ending")).alias("quarter"))
-            .agg(F.floor(F.avg("sales")).cast("bigint").alias("average_sales")))
+            .agg(A.floored_mean("sales").alias("average_sales")))
 
 
 def top_weeks_per_quarter(spark: SparkSession, data_dir: str) -> DataFrame:

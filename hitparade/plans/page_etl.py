@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import month_name
 from ..functions.text import cell_role, clean_number, parse_day_month, strip_quotes
+from ..operators.analytics import floored_mean
 from ..operators.records import cells_to_records as _records
 from ..operators.records import forward_fill
 from ..session import work_path
@@ -131,8 +132,33 @@ def chart_page_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/weekly_sales")
 
 
+def page_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market and year, how many chart urls are fine, lack their table or failed.
+
+    A url is judged by its latest good fetch, else by its latest.  The urls to
+    fetch again are written with the reason.
+    """
+    pages, run = chart_pages(spark, data_dir), work_path(spark, "page_fetches")
+    good = (F.col("http_status") == 200) & F.col("html").isNotNull()
+    fetch = F.struct(good.alias("good"), "fetched_at", "page_id", "market", "chart_year", "http_status")
+    judged = pages.groupBy("url").agg(F.max(fetch).alias("fetch")).select("url", "fetch.*")
+    filled = (extract_table_cells(pages.join(judged.where("good").select("page_id"), "page_id", "left_semi"))
+              .select("page_id", F.lit(True).alias("filled")).distinct())
+    outcome = (F.when(F.col("good") & F.col("filled").isNotNull(), "ok").when(F.col("good"), "no_table")
+               .when(F.col("http_status") == 404, "not_found").when(F.col("http_status") == 503, "unavailable")
+               .otherwise("other"))
+    (judged.join(filled, "page_id", "left").select("url", "market", "chart_year", outcome.alias("outcome"))
+     .write.parquet(f"{run}/outcomes"))
+    outcomes = spark.read.parquet(f"{run}/outcomes")
+    outcomes.where("outcome <> 'ok'").write.parquet(f"{run}/refetch")
+    return outcomes.groupBy("market", "chart_year").agg(
+        F.count("*").alias("urls"),
+        *[F.count_if(F.col("outcome") == o).alias(o) for o in ("ok", "no_table", "not_found", "unavailable", "other")],
+        F.count_if(F.col("outcome") != "ok").alias("refetch"))
+
+
 def page_chart_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Floored mean sales per calendar month over every chart extracted from the pages."""
     rows = chart_page_etl(spark, data_dir)
     return (rows.groupBy(month_name(F.col("week_ending")).alias("month"))
-            .agg(F.floor(F.avg("sales")).cast("bigint").alias("average_sales")))
+            .agg(floored_mean("sales").alias("average_sales")))

@@ -18,16 +18,18 @@ from pyspark.sql import types as T
 from ..functions.calendar import quarter_label
 from ..operators import analytics as A
 from ..operators import cdc
+from ..operators.profile import table_shape
 from ..session import work_path
 from ..sources import landing as L
 from ..sources.tables import read_table
-from ..sources.versioned import publish_next, publish_version, read_version
+from ..sources.versioned import create_table, publish_next, publish_version, read_version
 
 log = logging.getLogger(__name__)
 
 KEY = ["chart_code", "week_ending"]
 VALUE_COLUMNS = ["song", "artists", "sales"]
 TARGET_COLUMNS = KEY + VALUE_COLUMNS
+TARGET_SCHEMA = "chart_code string, week_ending date, song string, artists string, sales int"
 # The replicated source applies an update to the artist credit only.
 REPLICATED_UPDATE_COLUMNS = ["artists"]
 
@@ -89,6 +91,16 @@ def full_load_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_version(spark, f"{run}/target")
 
 
+def replica_table_create(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the target empty, then load it; one row per version and column with its type and row count."""
+    table = work_path(spark, "replica")
+    create_table(spark, table, TARGET_SCHEMA)
+    publish_version(_load_rows(landing_files(spark, data_dir)).to(read_version(spark, table, 0).schema), table, 1)
+    versions = [table_shape(read_version(spark, table, v)).select(
+        F.lit(v).alias("version"), "position", "column_name", "data_type", "row_count") for v in (0, 1)]
+    return versions[0].unionByName(versions[1])
+
+
 def apply_artist_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded target after the update lines only: the last update per key sets the artist."""
     landing = landing_files(spark, data_dir)

@@ -32,6 +32,10 @@ CORRELATION_COLUMNS = ["popularity", "duration_ms", "energy", "key", "loudness",
                        "tempo", "time_signature", "dance_code"]
 CANDIDATE_FEATURES = CORRELATION_COLUMNS[:-1]
 
+# Types of the CSV export that its values alone might not settle: ids grow, names may be all digits.
+TRACK_TYPES = {"row_id": "bigint", "track_id": "string", "artists": "string", "album_name": "string",
+               "track_name": "string", "track_genre": "string"}
+
 
 def tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tracks")

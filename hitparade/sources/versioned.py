@@ -63,6 +63,11 @@ def publish_version(df: DataFrame, table_dir: str, version: int) -> bool:
     return True
 
 
+def create_table(spark: SparkSession, table_dir: str, schema: str) -> None:
+    """Publish version 0: no rows, but the columns and types of ``schema``, so that readers can open the table."""
+    publish_version(spark.createDataFrame([], schema), table_dir, 0)
+
+
 def publish_next(df: DataFrame, table_dir: str) -> int:
     """Publish ``df`` as the version after the current one and return its number."""
     current = current_version(df.sparkSession, table_dir)
