@@ -58,7 +58,7 @@ def cdc_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     bad = L.bad_lines(landing_files(spark, data_dir))
     quarantine = work_path(spark, "quarantine")
     bad.write.mode("overwrite").parquet(quarantine)
-    return spark.read.parquet(quarantine)
+    return spark.read.parquet(quarantine).drop("mistyped")
 
 
 def _load_rows(landing: DataFrame) -> DataFrame:
@@ -134,8 +134,7 @@ def replicate(landing: DataFrame, target_dir: str, report_dir: str) -> DataFrame
     """
     spark = landing.sparkSession
     L.bad_lines(landing).write.mode("overwrite").parquet(f"{report_dir}/quarantine")
-    failed = spark.read.parquet(f"{report_dir}/quarantine").where(
-        F.col("reason").isin("date", "sales")).count()
+    failed = spark.read.parquet(f"{report_dir}/quarantine").where("mistyped").count()
     if failed:
         log.warning("%d landing lines have a field failing its type", failed)
     target = cdc.apply_changes(_load_rows(landing), L.read_change_files(landing), KEY,

@@ -68,16 +68,6 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     return "/".join([base, "hitparade", *tail]) if tail else base
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return the copy.
-
-    Reliable checkpoints survive the loss of an executor; they are used where a
-    plan would otherwise grow with every loop iteration.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

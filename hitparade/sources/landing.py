@@ -126,7 +126,8 @@ def bad_lines(landing: DataFrame) -> DataFrame:
     Reasons in order: ``fields`` (count differs from 5 for a load line or 6 for
     a change line), ``date`` (a non-empty week_ending that is not an ISO date),
     ``sales`` (a non-empty sales that is not a 32-bit integer) and, for change
-    lines, ``action`` (not exactly I, U or D).
+    lines, ``action`` (not exactly I, U or D).  ``mistyped`` tells whether a date
+    or sales field fails its type, whatever the first reason is.
     """
     lines = file_lines(delivered_files(landing))
     raw = raw_fields(F.col("line"))
@@ -141,16 +142,13 @@ def bad_lines(landing: DataFrame) -> DataFrame:
     def non_empty(c: Column) -> Column:
         return c.isNotNull() & (c != "")
 
+    bad_week = F.coalesce(non_empty(week) & iso_date(week).isNull(), F.lit(False))
+    bad_sales = F.coalesce(non_empty(sales) & int32(sales).isNull(), F.lit(False))
     reason = (F.when(F.size(raw) != expected, F.lit("fields"))
-              .when(non_empty(week) & iso_date(week).isNull(), F.lit("date"))
-              .when(non_empty(sales) & int32(sales).isNull(), F.lit("sales"))
+              .when(bad_week, F.lit("date"))
+              .when(bad_sales, F.lit("sales"))
               .when((F.col("kind") == "change") & ~F.coalesce(action.isin(*ACTIONS), F.lit(False)),
                     F.lit("action")))
-    return (lines.select("file_name", "line_no", "kind", "line", reason.alias("reason"))
+    return (lines.select("file_name", "line_no", "kind", "line", reason.alias("reason"),
+                         (bad_week | bad_sales).alias("mistyped"))
             .where(F.col("reason").isNotNull()))
-
-
-def typed_line_failures(landing: DataFrame) -> DataFrame:
-    """Count of lines per file kind with a field failing its declared type (date or sales)."""
-    return (bad_lines(landing).where(F.col("reason").isin("date", "sales"))
-            .groupBy("kind").agg(F.count(F.lit(1)).alias("lines")))
