@@ -1,7 +1,9 @@
 """Remove lines that repeat, or nearly repeat, an earlier line, without Python.
 
-Two lines within ``edits`` edits share one of ``edits + 1`` segments, at a place
-that is shifted by no more than the edits.  Every line is indexed by its own
+Exact copies go whatever their length.  Other lines may differ by a number of edits
+that grows with the length of the shorter one, so that short lines with different
+words stay apart.  Two lines within ``edits`` edits share one of ``edits + 1`` segments,
+at a place that is shifted by no more than the edits.  Every line is indexed by its own
 segments with its length, and probes the segments that lines of its length or a
 little shorter could have.  A blocked Bloom filter of the index drops most
 probes before they are shuffled.  Lines that meet and agree in their letter
@@ -23,30 +25,41 @@ from hitparade.llm import bloom
 from hitparade.llm.staging import keyed, written
 
 EDITS = 2
-#: Shorter lines repeat by nature, such as headings, brackets and greetings, and always stay.
-MIN_CHARS = 40
+#: A line may differ by one edit for each so many characters, up to EDITS; shorter lines only repeat exactly.
+CHARS_PER_EDIT = 10
+#: Characters of lines that count as blank; these part paragraphs and always stay.
+BLANK = " \t\r\f\v"
 INDEX_BLOCKS = 1 << 18
 #: Letters whose counts tell most lines apart before they are paired.
 LETTERS = "etaoinsrhldu"
 
 
-def _segment(line: Column, length: Column, number: Column, shift: Column, edits: int) -> Column:
+def _allowed(length: Column, edits: int) -> Column:
+    """How many edits a line of ``length`` characters may differ by from a longer one."""
+    return F.least(F.lit(edits), F.floor(length / CHARS_PER_EDIT).cast("int"))
+
+
+def _segment(line: Column, length: Column, number: Column, shift: Column, edits: Column) -> Column:
     """Key of the text where a line of ``length`` characters has segment ``number``, moved by ``shift``."""
     cut = lambda i: F.floor(length * i / (edits + 1)).cast("int")
     return F.xxhash64(length, number, F.substring(line, cut(number) + shift + 1, cut(number + 1) - cut(number)))
 
 
 def index_keys(line: Column, length: Column, edits: int) -> Column:
-    """Keys of the line's own segments."""
-    return F.transform(F.array(*map(F.lit, range(edits + 1))), lambda i: _segment(line, length, i, F.lit(0), edits))
+    """Keys of the line's own segments; none for a line that may not differ at all."""
+    allowed = _allowed(length, edits)
+    numbers = F.when(allowed > 0, F.sequence(F.lit(0), allowed)).otherwise(F.array().cast("array<int>"))
+    return F.transform(numbers, lambda i: _segment(line, length, i, F.lit(0), allowed))
 
 
 def probe_keys(line: Column, length: Column, edits: int) -> Column:
-    """Segments that a line up to ``edits`` shorter may share; the line's own segments are left out."""
-    moves = [(less, i, shift) for less in range(edits + 1) for i in range(edits + 1)
-             for shift in range(max(-i, less - edits + i), min(i, less + edits - i) + 1) if less or shift]
-    moves = F.array(*[F.struct(*[F.lit(x).alias(n) for n, x in zip(("less", "number", "shift"), m)]) for m in moves])
-    return F.transform(moves, lambda m: _segment(line, length - m["less"], m["number"], m["shift"], edits))
+    """Segments that a line shorter by no more than its edits may share; the line's own segments are left out."""
+    moves = [(most, less, i, shift) for most in range(1, edits + 1) for less in range(most + 1) for i in range(most + 1)
+             for shift in range(max(-i, less - most + i), min(i, less + most - i) + 1) if less or shift]
+    names = "edits", "less", "number", "shift"
+    moves = F.array(*[F.struct(*[F.lit(x).alias(n) for n, x in zip(names, m)]) for m in moves])
+    return F.transform(F.filter(moves, lambda m: m["edits"] == _allowed(length - m["less"], edits)),
+                       lambda m: _segment(line, length - m["less"], m["number"], m["shift"], m["edits"]))
 
 
 def letters(text: Column) -> Column:
@@ -55,12 +68,13 @@ def letters(text: Column) -> Column:
 
 
 def _near_lines(docs: DataFrame, lines: DataFrame, firsts: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """Lines (h, g) that are within ``edits`` edits of a different line that occurs first."""
+    """Lines (h, g) that nearly repeat a different line that occurs first."""
     entries = lines.select("h", "g", F.explode("keys").alias("key"))
     crowded = (entries.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high"))
                .where("low <> high").select("key"))
     same_place = bloom.possible(entries, "key", bloom.build(written(crowded, "crowded_keys"), "key"))
-    text = docs.select(F.explode(F.split("text", "\n")).alias("line")).where(F.length("line") >= min_chars)
+    text = docs.select(F.explode(F.split("text", "\n")).alias("line"))
+    text = text.where(F.length("line") >= max(min_chars, CHARS_PER_EDIT))
     text = text.select("line", F.length("line").alias("n"), F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"))
     probes = text.select("h", "g", F.explode(probe_keys(F.col("line"), F.col("n"), edits)).alias("key"))
     moved = bloom.possible(probes, "key", bloom.build(entries, "key", INDEX_BLOCKS), INDEX_BLOCKS)
@@ -70,7 +84,8 @@ def _near_lines(docs: DataFrame, lines: DataFrame, firsts: DataFrame, edits: int
     wanted = seekers.select("h").unionByName(sought.select("h"))
     text = (bloom.possible(text.select("line", "h", "g"), "h", bloom.build(wanted, "h")).groupBy("h", "g")
             .agg(F.first("line").alias("line")).join(firsts.select("h", "g", "first"), ["h", "g"])
-            .select("h", "g", F.struct("first", "h", "g", letters(F.col("line")).alias("letters"), "line").alias("l")))
+            .select("h", "g", F.struct("first", "h", "g", _allowed(F.length("line"), edits).alias("edits"),
+                                       letters(F.col("line")).alias("letters"), "line").alias("l")))
     met = written(seekers.unionByName(sought.withColumn("both_seek", F.lit(None).cast("boolean")))
                   .join(text, ["h", "g"]), "meeting_lines")
 
@@ -88,18 +103,22 @@ def _near_lines(docs: DataFrame, lines: DataFrame, firsts: DataFrame, edits: int
 
 
 def _near(one: str, two: str, edits: int) -> Column:
-    """Whether two different lines are within ``edits`` edits; letter counts rule most pairs out first."""
+    """Whether two different lines are within the shorter one's edits; letter counts rule most pairs out first."""
+    allowed = F.least(f"{one}.edits", f"{two}.edits")
     differ = reduce(add, [F.abs(F.col(f"{one}.letters.{x}") - F.col(f"{two}.letters.{x}")) for x in LETTERS])
-    return ((F.col(f"{one}.first") != F.col(f"{two}.first")) & (differ <= 2 * edits)
-            & (F.levenshtein(F.col(f"{one}.line"), F.col(f"{two}.line"), edits) >= 0))
+    return ((F.col(f"{one}.first") != F.col(f"{two}.first")) & (differ <= 2 * allowed)
+            & (F.levenshtein(F.col(f"{one}.line"), F.col(f"{two}.line"), edits).between(0, allowed)))
 
 
-def dedup_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS,
+def dedup_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = 0,
                 carry: list[str] | None = None) -> DataFrame:
-    """Remove each line of ``docs`` (doc_id, text) that is within ``edits`` edits of an earlier line.
+    """Remove each line of ``docs`` (doc_id, text) that repeats or nearly repeats an earlier line.
 
+    Lines nearly repeat if they differ by one edit at most for every CHARS_PER_EDIT
+    characters of the shorter one, and by no more than ``edits``.
     Earlier means a smaller doc_id, or higher up in the same text; lines are
-    judged on the input.  Lines under ``min_chars`` characters stay.  Returns
+    judged on the input.  Blank lines stay, and so do lines under ``min_chars``
+    characters, by default none.  Returns
     doc_id, n_lines, n_removed and text for every row.  Null texts become empty
     and have one empty line.  A null doc_id comes before all others.  Rows that
     repeat both doc_id and text count as one document and lose the same lines.
@@ -107,7 +126,7 @@ def dedup_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS,
     """
     docs, others = keyed(docs, carry), ["others"] if carry else []
     lines = written(docs.select("at", "row", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-                    .where(F.length("line") >= min_chars)
+                    .where((F.length("line") >= min_chars) & (F.ltrim("line", F.lit(BLANK)) != ""))
                     .withColumn("n", F.length("line"))
                     .select("at", "row", "pos", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"),
                             index_keys(F.col("line"), F.col("n"), edits).alias("keys")), "lines")

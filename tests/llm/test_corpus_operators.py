@@ -118,6 +118,32 @@ def test_line_dedup(spark, empty):
     assert line_dedup.dedup_lines(empty).count() == 0
 
 
+def test_line_dedup_covers_short_lines(spark):
+    """Exact copies go at any length; near copies may differ by one edit for each ten characters, up to two."""
+    rng = random.Random(8)
+    base = ["".join(rng.choice("abcdef") for _ in range(n)) for n in (1, 2, 5, 8, 9, 10, 11, 12, 15, 18, 19, 20, 21, 22, 30, 45)]
+
+    def changed(line):
+        line = list(line)
+        for _ in range(rng.choice([0, 1, 1, 2, 3])):
+            i = rng.randrange(len(line) + 1)
+            line[i:i + rng.choice([0, 1])] = rng.choice(["", "x", "é"])
+        return "".join(line)
+
+    rows = [(i, "\n".join([*(changed(rng.choice(base)) for _ in range(6)), "", " \t"])) for i in range(60)]
+    seen, expected = [], {}
+    for i, text in rows:
+        kept = []
+        for line in text.split("\n"):
+            near = any(distance(line, s) <= min(2, len(line) // 10, len(s) // 10) for s in seen)
+            if not line.strip() or not near:
+                kept.append(line)
+            seen.append(line)
+        expected[i] = "\n".join(kept)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.dedup_lines(docs).collect()} == expected
+
+
 def test_url_filter(spark):
     pages = spark.createDataFrame(
         [(1, "http://A.example.net/en/x?q"), (2, "https://b.net/"), (3, None), (4, "no address"), (5, "http://www.z.com/p/?a"),
