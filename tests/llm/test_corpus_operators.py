@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from hitparade.llm import (bpe, license_scan, line_dedup, packing, quality_model, quality_rules, repeats, url_filter,
                            vector_search)
 from hitparade.llm.near_duplicates import near_duplicates
@@ -84,6 +85,15 @@ def test_near_duplicates(docs, rows, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_pipeline_keeps_one_row_of_repeated_documents(spark):
+    """Copies may share their doc_id or have none."""
+    one, two = (" ".join(f"{x}{i}" for i in range(30)) for x in "ab")
+    rows = [(7, one), (7, one), (9, one), (None, two), (None, two), (7, "other words"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(7, one), (None, two), (7, "other words"), (3, None)], key=str)
+
+
 def distance(a, b):
     last = list(range(len(b) + 1))
     for i, c in enumerate(a, 1):
