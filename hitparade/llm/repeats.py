@@ -197,7 +197,7 @@ def repeated_spans(docs: DataFrame, length: int, name_stretches: int = NAME_STRE
 
 
 def drop_repeats(docs: DataFrame, length: int = 100, name_stretches: int = NAME_STRETCHES,
-                 carry: list[str] | None = None) -> DataFrame:
+                 carry: list[str] | None = None, whole_characters: bool = False) -> DataFrame:
     """Remove every byte of ``docs`` (doc_id, text) that a repeated passage of ``length`` bytes covers.
 
     A passage repeats if it also starts earlier: in a smaller doc_id, or earlier
@@ -205,7 +205,9 @@ def drop_repeats(docs: DataFrame, length: int = 100, name_stretches: int = NAME_
     n_bytes, n_removed, n_spans and ``kept``, the remaining bytes, for every row.
     Null texts are empty.  A null doc_id comes before all others.  Rows that
     repeat both doc_id and text count as one document and lose the same bytes.
-    The columns named in ``carry`` come back in the struct ``others``.
+    The columns named in ``carry`` come back in the struct ``others``.  With
+    ``whole_characters`` a character goes whole if any of its bytes goes, so
+    ``kept`` is valid UTF-8.
     """
     docs, others = keyed(docs, carry), ["others"] if carry else []
     spans = (repeated_spans(docs, length, name_stretches).groupBy("at", "row")
@@ -222,6 +224,9 @@ def drop_repeats(docs: DataFrame, length: int = 100, name_stretches: int = NAME_
                     np.add.at(gone, edges.field("start").to_numpy(), 1)
                     np.add.at(gone, edges.field("end").to_numpy(), -1)
                 gone = np.cumsum(gone[:-1]) > 0
+                if whole_characters and gone.any():
+                    character = np.cumsum(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80) - 1
+                    gone = (np.bincount(character, gone) > 0)[character]
                 kept.append(np.frombuffer(raw, np.uint8)[~gone].tobytes())
                 removed.append(int(gone.sum()))
                 runs.append(int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)))

@@ -244,6 +244,15 @@ def test_suffix_array():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_pipeline_cuts_whole_characters_only(spark):
+    """Replacement characters of the input stay; the made-up passage starts and ends inside a character."""
+    passage = "".join(chr(97 + i * i % 23) for i in range(120))
+    rows = [(1, f"�é{passage}é"), (2, f"x�©{passage}ê�"), (3, "no repeat �")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()
+    assert {r.doc_id: r.text for r in left} == {1: rows[0][1], 2: "x��", 3: "no repeat �"}
+
+
 @pytest.mark.parametrize("name_stretches", [20_000, 3])
 def test_repeated_passages(docs, rows, empty, name_stretches):
     seen, expected = set(), {}
