@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitparade.llm import bpe, license_scan, line_dedup, packing, quality_model, quality_rules, repeats, vector_search
+from hitparade.llm import (bpe, chat_format, chat_layouts, chat_repair, collocations, license_scan, line_dedup,
+                           packing, quality_model, quality_rules, repeats, vector_search)
 from hitparade.llm import near_duplicates as near
+from hitparade.llm.digests import ordered_digests
 from hitparade.llm.staging import read_table
 
 
@@ -72,3 +74,42 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of all documents without passages of 100 bytes that occur earlier."""
     return (repeats.drop_repeats(read_table(spark, data_dir, "documents"), length=100)
             .withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 closest-knit phrases of two or three words of each language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def formatted_chats(messages: DataFrame) -> DataFrame:
+    """Digests of all conversations (conv_id, turn, role, text), read back from their training text.
+
+    Rows of a conversation follow their turn; rows of one turn keep the order of the table.
+    """
+    records = messages.select("conv_id", "turn", F.monotonically_increasing_id().alias("row"),
+                              F.to_variant_object(F.struct("role", "text")).alias("record"))
+    turns = (chat_layouts.canonical_turns(records, "record")
+             .select("conv_id", "turn", "row", F.posexplode("turns").alias("place", "said"))
+             .select("conv_id", "turn", "row", "place", "said.*"))
+    back = chat_format.read_turns(chat_format.format_turns(turns))
+    lines = F.concat("role", F.lit("\n"), "text", F.lit("\n"))
+    back = back.withColumns({"turns_sha256": lines, "loss_sha256": F.col("loss_text")})
+    sizes = back.groupBy("conv_id").agg(F.count(F.lit(1)).alias("n_turns"), F.sum(F.length("loss_text")).alias("loss_chars"),
+                                        F.sum(F.length("piece")).alias("formatted_chars"))
+    digests = ordered_digests(back, "conv_id", ["turn", "row", "place"], ["turns_sha256", "loss_sha256"])
+    return sizes.join(digests, "conv_id").select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256",
+                                                 "formatted_chars")
+
+
+def repaired_chats(turns: DataFrame, conversations: DataFrame, order: list[str]) -> DataFrame:
+    """Faults and cheapest repair of every conversation in ``conversations`` (conv_id), with a digest of what is left."""
+    rows = chat_repair.faults(turns, order)
+    repairs = chat_repair.repair(rows)
+    left = chat_repair.repaired_turns(rows, repairs)
+    line = F.concat(F.when(F.col("position") > 0, "\n").otherwise(""), "role", F.lit(":"), "text")
+    digests = ordered_digests(left.withColumn("repaired_sha256", line), "conv_id", ["position"], ["repaired_sha256"])
+    found = conversations.join(chat_repair.report(rows, repairs), "conv_id", "left").join(digests, "conv_id", "left")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return found.select("conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+                        F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))

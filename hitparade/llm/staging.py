@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from hitparade.session import work_path
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and return the table read back."""
+def written(df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as Parquet under ``spark.checkpoint.dir``, in folders ``by`` column, and return the table read back."""
     path = work_path(df.sparkSession, "llm", name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

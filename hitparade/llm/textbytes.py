@@ -112,10 +112,10 @@ def row_of(texts: Texts, positions: np.ndarray) -> np.ndarray:
     return np.searchsorted(texts.offsets, positions, "right") - 1
 
 
-def words(texts: Texts) -> Runs:
-    """Maximal runs of bytes other than space and \\x09 to \\x0D, never across two texts."""
+def words(texts: Texts, gaps: np.ndarray = WHITESPACE) -> Runs:
+    """Maximal runs of bytes outside ``gaps`` (space and \\x09 to \\x0D), never across two texts."""
     ink = np.zeros(len(texts.data) + 2, bool)
-    ink[1:-1] = ~WHITESPACE[texts.data]
+    ink[1:-1] = ~gaps[texts.data]
     edge = np.zeros(len(texts.data) + 1, bool)
     edge[texts.offsets] = True
     starts = np.flatnonzero(ink[1:] & (edge | ~ink[:-1]))
