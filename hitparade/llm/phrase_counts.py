@@ -9,6 +9,11 @@ the threshold is thus counted over all texts, and most others are never counted.
 After each scan the phrases that reached the threshold in it go into a Bloom filter
 of their own, from which tasks read when a longer phrase began.  A false positive
 starts a phrase that cannot get there, which costs a count and changes no result.
+
+Phrases are counted under hashes of 64 bits, together with the first text that holds
+them.  A last scan reads each frequent phrase from that text alone, so the words of
+all the others never leave their task.  Among a billion counted phrases, the chance
+that any two share a hash is 3%.
 """
 
 from __future__ import annotations
@@ -30,7 +35,7 @@ from hitparade.llm.tokens import ragged
 CUTS = byte_set(b".,;:!?\n\v\f\r")
 GAPS = CUTS | byte_set(b" \t")
 #: Text that a task counts before it hands over what it found.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 1 << 20
 #: A filter has 12 bits for each phrase, in words of 64 bits, and 128 MB at most; a fuller one passes more.
 BITS_EACH, MOST_SLOTS = 12, 1 << 24
 PROBES = 4
@@ -57,19 +62,17 @@ def _group_hashes(groups: pa.Array) -> np.ndarray:
     return textbytes.mix(textbytes.RangeHash(texts.data)(texts.offsets[:-1], texts.offsets[1:]))
 
 
-def _filter(reached: DataFrame, count: int) -> np.ndarray:
-    """A Bloom filter of the phrases of ``reached``, sized by their ``count``."""
+def _filter(keys: DataFrame, count: int) -> np.ndarray:
+    """A Bloom filter of the hashes in column ``key``, sized by their ``count``."""
     slots = min(MOST_SLOTS, 1 << max(4, (count * BITS_EACH // 64).bit_length()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in textbytes.blocks(batch.column("phrase")):
-                groups = _group_hashes(batch.column("lang").slice(texts.first, len(texts)))
-                hashes = textbytes.RangeHash(texts.data)(texts.offsets[:-1], texts.offsets[1:])
-                slot, bit = (np.concatenate(x) for x in zip(*_probes(textbytes.mix(hashes + groups), slots)))
+            for slot, bit in _probes(batch.column("key").to_numpy().view(np.uint64), slots):
                 yield pa.RecordBatch.from_pydict({"slot": slot, "bits": bit.view(np.int64)})
 
-    found = reached.mapInArrow(run, "slot long, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
+    found = (keys.select("key").mapInArrow(run, "slot long, bits long")
+             .groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow())
     bits = np.zeros(slots, np.uint64)
     bits[found.column("slot").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
     return bits
@@ -78,62 +81,95 @@ def _filter(reached: DataFrame, count: int) -> np.ndarray:
 class _Words:
     """The words of a block with one space between them, so that a phrase is one range of bytes."""
 
-    def __init__(self, texts: textbytes.Texts):
+    def __init__(self, texts: textbytes.Texts, langs: pa.Array):
         texts = texts.lowered()
         words = textbytes.words(texts, GAPS)
-        keep = ~GAPS[texts.data]
+        gap = GAPS[texts.data]
+        keep = ~gap
         keep[words.ends[words.ends < len(keep)]] = True
         place = np.concatenate([[0], np.cumsum(keep)])
-        self.data = np.where(GAPS[texts.data], np.uint8(32), texts.data)[keep]
+        self.data = np.where(gap, np.uint8(32), texts.data)[keep]
         self.starts, self.ends, self.rows = place[words.starts], place[words.ends], words.rows
         piece = np.cumsum(CUTS[texts.data])[words.starts]
         self.joined = (piece[1:] == piece[:-1]) & (words.rows[1:] == words.rows[:-1])
+        self.groups, self.hashes = _group_hashes(langs), textbytes.RangeHash(self.data)
+
+    def keys(self, at: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of the phrases of ``size`` words that begin at the words ``at``."""
+        return textbytes.mix(self.hashes(self.starts[at], self.ends[at + size - 1]) + self.groups[self.rows[at]])
 
 
-def _count_block(texts: textbytes.Texts, groups: np.ndarray, step: int, cycle: int, longest: int,
-                 layers: list[Layer]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """(words, data, starts, ends, rows, counts) of the phrases of each length that take part in this step."""
-    words = _Words(texts)
-    hashes = textbytes.RangeHash(words.data)
+def _count(words: _Words, step: int, cycle: int, longest: int,
+           layers: list[Layer]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(words, hashes, first rows, counts) of the phrases of each length that take part in this step."""
     at = np.arange(len(words.starts))
     begun = np.zeros(len(at), np.int64)
     for size in range(1, longest + 1):
         if size > 1:
             # A phrase begins after both of its parts, of which ``reached`` tells the step, or 0.
-            both = words.joined[size - 2:] & (reached[:-1] > 0) & (reached[1:] > 0)
-            at = np.flatnonzero(both)
+            at = np.flatnonzero(words.joined[size - 2:] & (reached[:-1] > 0) & (reached[1:] > 0))
             begun = np.maximum(reached[:-1], reached[1:])[at]
-        ends = words.ends[at + size - 1]
-        keys, first, back, counts = np.unique(
-            textbytes.mix(hashes(words.starts[at], ends) + groups[words.rows[at]]),
-            return_index=True, return_inverse=True, return_counts=True)
+        keys, first, back, counts = np.unique(words.keys(at, size), return_index=True, return_inverse=True,
+                                              return_counts=True)
         active = begun[first] + cycle >= step
-        chosen = first[active]
-        yield size, words.data, words.starts[at[chosen]], ends[chosen], words.rows[at[chosen]], counts[active]
+        yield size, keys[active], words.rows[at[first[active]]], counts[active]
         if size < longest:
             level = np.zeros(len(keys), np.int64)
             for number, layer in enumerate(layers, 1):
                 if size in layer:
-                    open_ = np.flatnonzero(level == 0)
-                    level[open_[_held(layer[size].value, keys[open_])]] = number
-            reached = np.zeros(len(words.starts) - size + 1 if len(words.starts) >= size else 0, np.int64)
+                    unknown = np.flatnonzero(level == 0)
+                    level[unknown[_held(layer[size].value, keys[unknown])]] = number
+            reached = np.zeros(max(0, len(words.starts) - size + 1), np.int64)
             reached[at] = level[back]
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Words, pa.Array, np.ndarray]]:
+    """The words, languages and row numbers of whole texts."""
+    for batch in batches:
+        for texts in textbytes.blocks(batch.column("text"), BLOCK_BYTES):
+            langs, rows = (batch.column(c).slice(texts.first, len(texts)) for c in ("lang", "row"))
+            yield _Words(texts, langs), langs, rows.to_numpy()
+
+
 def _scan(step: int, cycle: int, longest: int, layers: list[Layer]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lang = batch.column("lang")
-            for texts in textbytes.blocks(batch.column("text"), BLOCK_BYTES):
-                names = lang.slice(texts.first, len(texts))
-                for size, data, starts, ends, rows, counts in _count_block(texts, _group_hashes(names), step, cycle,
-                                                                           longest, layers):
-                    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
-                    phrases = pa.Array.from_buffers(pa.string(), len(starts), [
-                        None, pa.py_buffer(offsets), pa.py_buffer(data[ragged(starts, ends - starts)])])
-                    yield pa.RecordBatch.from_pydict({
-                        "lang": names.take(pa.array(rows)), "words": pa.array(np.full(len(starts), size, np.int32)),
-                        "phrase": phrases, "n": pa.array(counts)})
+        for words, _, rows in _blocks(batches):
+            for size, keys, first, counts in _count(words, step, cycle, longest, layers):
+                yield pa.RecordBatch.from_pydict({"words": np.full(len(keys), size, np.int32), "key": keys.view(np.int64),
+                                                  "row": rows[first], "n": counts})
+
+    return run
+
+
+def _witness(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """One hash for a phrase in one text."""
+    return textbytes.mix(keys + textbytes.mix(rows.view(np.uint64)))
+
+
+def _read_back(longest: int, wanted: Broadcast):
+    """Phrases that ``wanted`` holds for their text, and under 0 words how many words each language has."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, langs, rows in _blocks(batches):
+            every = np.bincount(words.rows, minlength=len(langs))
+            yield pa.RecordBatch.from_pydict({
+                "lang": langs, "words": np.zeros(len(langs), np.int32), "phrase": pa.nulls(len(langs), pa.string()),
+                "key": every, "row": rows})
+            at = np.arange(len(words.starts))
+            for size in range(1, longest + 1):
+                if size > 1:
+                    at = at[at < len(words.starts) - size + 1]
+                    at = at[words.joined[at + size - 2]]
+                keys = words.keys(at, size)
+                row = rows[words.rows[at]]
+                hit = np.flatnonzero(_held(wanted.value, _witness(keys, row)))
+                hit = hit[np.unique(keys[hit] + row[hit].view(np.uint64), return_index=True)[1]]
+                starts, ends = words.starts[at[hit]], words.ends[at[hit] + size - 1]
+                offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
+                yield pa.RecordBatch.from_pydict({
+                    "lang": langs.take(pa.array(words.rows[at[hit]])), "words": np.full(len(hit), size, np.int32),
+                    "phrase": pa.Array.from_buffers(pa.string(), len(hit), [
+                        None, pa.py_buffer(offsets), pa.py_buffer(words.data[ragged(starts, ends - starts)])]),
+                    "key": keys[hit].view(np.int64), "row": row[hit]})
 
     return run
 
@@ -145,31 +181,43 @@ def frequent_phrases(docs: DataFrame, longest: int, at_least: int, shards: int)
     Counts are exact; phrases never cross a punctuation mark or a line end.
     """
     spark = docs.sparkSession
-    texts = written(docs.select("lang", "text", (F.monotonically_increasing_id() % shards).cast("int").alias("shard")),
+    row = F.monotonically_increasing_id()
+    texts = written(docs.select("lang", "text", row.alias("row")).withColumn("shard", (F.col("row") % shards).cast("int")),
                     "shards", by=("shard",))
+    add = [F.min("row").alias("row"), F.sum("n").alias("n")]
+    # Tasks have added up their own phrases, most of which are rare, so rows are dealt out before Spark adds the rest.
+    by_phrase = lambda rows: rows.repartition("key").groupBy("words", "key")
     layers: list[Layer] = []
     counted: list[DataFrame] = []
     step, last = 1, shards
     while step <= last:
-        scan = _scan(step, shards, longest, layers)
-        found = texts.where(F.col("shard") == (step - 1) % shards).select("lang", "text")
-        counted.append(written(found.mapInArrow(scan, "lang string, words int, phrase string, n long")
-                               .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")), "counts")
-                       .withColumn("step", F.lit(step)))
+        shard = texts.where(F.col("shard") == (step - 1) % shards).select("lang", "text", "row")
+        found = shard.mapInArrow(_scan(step, shards, longest, layers), "words int, key long, row long, n long")
+        counted.append(written(by_phrase(found).agg(*add), "counts").withColumn("step", F.lit(step)))
         layer: Layer = {}
         # A length is counted from the step after the one below it, and for one cycle more at most.
         lengths = [size for size in range(1, longest) if size <= step <= size * shards]
         if lengths:
             so_far = reduce(DataFrame.unionByName, counted).where(F.col("words").isin(lengths))
             now = F.sum(F.when(F.col("step") == step, F.col("n")).otherwise(0))
-            reached = written(so_far.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"), now.alias("now"))
+            reached = written(by_phrase(so_far).agg(F.sum("n").alias("n"), now.alias("now"))
                               .where((F.col("n") >= at_least) & (F.col("n") - F.col("now") < at_least)), "reached")
             for size, count in sorted(reached.groupBy("words").count().collect()):
                 layer[size] = spark.sparkContext.broadcast(_filter(reached.where(F.col("words") == size), count))
                 last = max(last, step + shards)
         layers.append(layer)
         step += 1
-    every = reduce(DataFrame.unionByName, counted)
-    totals = every.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = every.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least)
-    return written(frequent, "frequent"), totals
+    frequent = written(by_phrase(reduce(DataFrame.unionByName, counted)).agg(*add)
+                       .where(F.col("n") >= at_least), "frequent")
+
+    def witnesses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, rows = (batch.column(c).to_numpy() for c in ("key", "row"))
+            yield pa.RecordBatch.from_pydict({"key": _witness(keys.view(np.uint64), rows).view(np.int64)})
+
+    wanted = _filter(frequent.select("key", "row").mapInArrow(witnesses, "key long"), frequent.count())
+    read = written(texts.select("lang", "text", "row").mapInArrow(
+        _read_back(longest, spark.sparkContext.broadcast(wanted)),
+        "lang string, words int, phrase string, key long, row long"), "phrases")
+    totals = read.where("words = 0").groupBy("lang").agg(F.sum("key").alias("n"))
+    return written(read.join(frequent, ["words", "key", "row"]).select("lang", "words", "phrase", "n"), "named"), totals
