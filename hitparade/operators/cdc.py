@@ -33,21 +33,22 @@ def _key_present(key: Sequence[str]) -> Column:
 
 def apply_changes(base: DataFrame, changes: DataFrame, key: Sequence[str],
                   update_cols: Sequence[str], seq: str = "seq", action: str = "action",
-                  actions: Sequence[str] = ACTIONS) -> DataFrame:
+                  actions: Sequence[str] = ACTIONS, start: int | str = 0) -> DataFrame:
     """Apply I / U / D changes in ``seq`` order to ``base`` and return the rows left.
 
     ``update_cols`` are the columns a ``U`` sets (nulls included); ``actions``
-    restricts which actions take part.
+    restricts which actions take part.  ``seq`` may have any type that sorts;
+    ``start`` is a value before all of it.
     """
-    columns = base.columns
+    columns, order = base.columns, changes.schema[seq].dataType
     changes = changes.where(F.col(action).isin(*actions))
     keyed = changes.where(_key_present(key) & F.col(action).isin("U", "D"))
     update = F.struct(F.col(seq).alias("_useq"), *[F.col(c) for c in update_cols])
     summary = keyed.groupBy(*key).agg(
         F.max(F.when(F.col(action) == "D", F.col(seq))).alias("_last_delete"),
         F.max(F.when(F.col(action) == "U", update)).alias("_last_update"))
-    rows = base.select(*columns, F.lit(0).cast("bigint").alias("_born")).unionByName(
-        changes.where(F.col(action) == "I").select(*columns, F.col(seq).cast("bigint").alias("_born")))
+    rows = base.select(*columns, F.lit(start).cast(order).alias("_born")).unionByName(
+        changes.where(F.col(action) == "I").select(*columns, F.col(seq).alias("_born")))
     joined = rows.join(summary, list(key), "left")
     alive = joined.where(F.col("_last_delete").isNull() | (F.col("_born") > F.col("_last_delete")))
     newer = F.coalesce(F.col("_last_update._useq") > F.col("_born"), F.lit(False))

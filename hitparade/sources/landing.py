@@ -120,6 +120,24 @@ def read_change_files(landing: DataFrame) -> DataFrame:
                         F.try_element_at(f, F.lit(1)).alias("action"), *_typed(F.col("line"), 2))
 
 
+def landed_changes(files: DataFrame) -> DataFrame:
+    """All lines of delivered files that change the table: its columns, ``loaded``, ``action`` and ``at``.
+
+    ``loaded`` marks rows of a full load, which have no action.  ``at`` is a text that
+    sorts change lines by file name, then line, among any other files.
+    """
+    lines = file_lines(files)
+    loaded = F.col("kind") == "load"
+    f = fields(F.col("line"))
+    at = [F.try_element_at(f, F.when(loaded, F.lit(i)).otherwise(F.lit(i + 1))) for i in range(1, len(ROW_COLUMNS) + 1)]
+    values = [at[0], iso_date(at[1]), at[2], at[3], int32(at[4])]
+    action = F.when(~loaded, F.try_element_at(f, F.lit(1)))
+    order = F.concat_ws("\u0000", "file_name", "object_key", F.lpad(F.col("line_no").cast("string"), 10, "0"))
+    return (lines.select(*[v.alias(c) for v, c in zip(values, ROW_COLUMNS)], loaded.alias("loaded"),
+                         action.alias("action"), F.when(~loaded, order).otherwise("").alias("at"))
+            .where(F.col("loaded") | F.col("action").isin(*ACTIONS)))
+
+
 def bad_lines(landing: DataFrame) -> DataFrame:
     """Lines that fail their file's layout or types, with the first failing reason.
 
