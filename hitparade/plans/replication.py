@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from ..functions.calendar import quarter_label
 from ..operators import analytics as A
 from ..operators import cdc
+from ..operators.history import row_history
 from ..operators.profile import table_shape
 from ..session import work_path
 from ..sources import landing as L
@@ -153,6 +154,19 @@ def cdc_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
     return replicate(landing_files(spark, data_dir), f"{run}/target", f"{run}/reports")
 
 
+def chart_week_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every replicated row, with the changes that began and ended it."""
+    landing = landing_files(spark, data_dir)
+    path = work_path(spark, "history_changes")
+    L.read_change_files(landing).write.parquet(path)
+    return row_history(_load_rows(landing), spark.read.parquet(path), KEY, REPLICATED_UPDATE_COLUMNS)
+
+
+def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per change file the delay from capture to landing, and whether a later capture landed earlier."""
+    return L.landing_delays(landing_files(spark, data_dir))
+
+
 def capture_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net insert / update / delete feed from the loaded snapshot to the replicated target."""
     landing = landing_files(spark, data_dir)

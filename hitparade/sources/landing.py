@@ -12,7 +12,7 @@ order is built from per-file line counts, never from a window over all lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.csvline import fields, iso_date, int32, raw_fields
@@ -51,6 +51,40 @@ def route_landing_files(landing: DataFrame) -> DataFrame:
                     F.coalesce(F.col("_first"), F.lit(False)).alias("first")))
 
 
+def captured_at(name: Column) -> Column:
+    """The time ``yyyymmdd-hhmmssSSS`` that starts a file name, else null."""
+    part = lambda i: F.try_to_number(F.regexp_extract(
+        name, r"^(\d{4})(\d\d)(\d\d)-(\d\d)(\d\d)([0-5]\d\d{3})", i), F.lit("99999")).cast("int")
+    return F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5),
+                                    (part(6) / F.lit(1000)).cast("decimal(16,6)"))
+
+
+def landing_delays(landing: DataFrame) -> DataFrame:
+    """One row per change file: its capture and first arrival, their distance and whether it landed out of order.
+
+    A file is out of order when one captured later landed strictly earlier: when the
+    least arrival among later captures is before its own.  That is a running minimum,
+    taken within days of capture and carried from day to day by one row each.
+    """
+    first = F.min(F.struct("landed_at", "file_id")).getField("landed_at")
+    files = (landing.where(~file_name(F.col("object_key")).startswith(LOAD_PREFIX))
+             .groupBy("object_key").agg(first.alias("landed_at"), F.count(F.lit(1)).alias("deliveries"))
+             .withColumn("captured_at", captured_at(file_name(F.col("object_key")))))
+    later = lambda by, *within: (Window.partitionBy(*within).orderBy(F.desc(by))
+                                 .rowsBetween(Window.unboundedPreceding, -1))
+    times = (files.where(F.col("captured_at").isNotNull()).groupBy("captured_at").agg(F.min("landed_at").alias("landed"))
+             .withColumn("day", F.to_date("captured_at")))
+    days = times.groupBy("day").agg(F.min("landed").alias("landed")).select(
+        "day", F.min("landed").over(later("day")).alias("after_day"))
+    least = times.withColumn("same_day", F.min("landed").over(later("captured_at", "day"))).join(days, "day").select(
+        "captured_at", F.least("same_day", "after_day").alias("least"))
+    late = F.coalesce(F.col("least") < F.col("landed_at"), F.lit(False))
+    return files.join(least, "captured_at", "left").select(
+        "object_key", "captured_at", "landed_at",
+        (F.timestamp_diff("MICROSECOND", F.col("captured_at"), F.col("landed_at")) / 1e6).alias("lag_seconds"),
+        F.when(F.col("captured_at").isNotNull(), late).alias("out_of_order"), "deliveries")
+
+
 def delivered_files(landing: DataFrame) -> DataFrame:
     """The first delivery of every object key with its body: ``object_key, file_name, kind, body``."""
     routed = route_landing_files(landing).where("first").select("file_id", "file_name", "kind")
