@@ -16,6 +16,7 @@ from ..operators import decomposition as DE
 from ..operators import features as FE
 from ..operators import metrics as ME
 from ..operators import neighbors as NB
+from ..operators.density import density_clusters
 from ..session import work_path
 from .track_profile import training_table
 
@@ -217,3 +218,15 @@ def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of tracks on two principal components for three and four clusters."""
     return _summary(spark, data_dir)
+
+
+# Valence and energy have three decimals; time signatures are whole and thus never within the radius of another.
+DENSITY_RADIUS, DENSITY_ROWS = 0.05, 5
+
+
+def track_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of any shape among tracks alike in valence, energy and time signature; unusual tracks are noise."""
+    whole = lambda c: F.round(F.col(c) * 1000).cast("long").alias(c)
+    rows = training_table(spark, data_dir).select("row_id", "time_signature", whole("valence"), whole("energy"))
+    return density_clusters(rows, "row_id", "valence", "energy", ["time_signature"], round(DENSITY_RADIUS * 1000),
+                            DENSITY_ROWS)
