@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import work_path
+
 DEFAULT_BUCKETS = 64
 
 
@@ -44,7 +46,11 @@ def running_sum(per_key: DataFrame, order_col: str, value_col: str, out_col: str
 
     ``per_key`` holds one row per non-null ``order_col`` value.  The keys are cut
     into ranges, whose totals (at most ``buckets`` rows) are broadcast as offsets.
+    It is written first, as finding the ranges reads it as well.
     """
+    path = work_path(per_key.sparkSession, "per_key")
+    per_key.write.parquet(path)
+    per_key = per_key.sparkSession.read.schema(per_key.schema).parquet(path)
     bounds = _range_bounds(per_key, order_col, buckets)
     keyed = per_key.withColumn("_bucket", range_bucket(F.col(order_col), bounds))
     totals = keyed.groupBy("_bucket").agg(F.sum(value_col).alias("_bucket_total"))

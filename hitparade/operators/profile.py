@@ -7,13 +7,16 @@ the rows while the output grows only with the columns.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.numeric import nan_to_null
+from ..session import work_path
 
 FLOAT_TYPES = (T.DoubleType, T.FloatType)
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DoubleType, T.FloatType,
@@ -74,26 +77,55 @@ def null_profile(df: DataFrame) -> DataFrame:
 QUARTILES = [0.25, 0.5, 0.75]
 
 
+def exact_quartiles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``column_name`` and ``q``, the quartiles of its present values, interpolated linearly between neighbours.
+
+    Equal values are counted first.  The counted values are sorted over all tasks, and
+    the totals of the parts, one small row each, tell how many values stand before a
+    part.  So each task sees one range of values and no task a whole column.
+    """
+    values = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), present(df, c).alias("v"))
+                                           for c in cols])).alias("_r")).select("_r.*").where(F.col("v").isNotNull())
+    path = work_path(df.sparkSession, "value_counts")
+    (values.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n")).orderBy("column_name", "v")
+     .withColumn("part", F.spark_partition_id()).write.parquet(path))
+    counts = df.sparkSession.read.parquet(path)
+    parts = counts.groupBy("column_name", "part").agg(F.sum("n").alias("inside"))
+    upto, whole = Window.partitionBy("column_name").orderBy("part"), Window.partitionBy("column_name")
+    parts = parts.select("column_name", "part", (F.sum("inside").over(upto) - F.col("inside")).alias("before"),
+                         F.sum("inside").over(whole).alias("rows"))
+    end = F.col("before") + F.sum("n").over(Window.partitionBy("column_name", "part").orderBy("v"))
+    placed = counts.join(parts, ["column_name", "part"]).withColumn("end", end)
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when((place >= F.col("end") - F.col("n")) & (place < F.col("end")), F.col("v")))
+
+    found = []
+    for share in QUARTILES:
+        place = (F.col("rows") - 1) * F.lit(share)
+        low, high = value_at(F.floor(place)), value_at(F.ceil(place))
+        found.append(low + (high - low) * F.max(place - F.floor(place)))
+    return placed.groupBy("column_name").agg(F.array(*found).alias("q"))
+
+
 def describe(df: DataFrame, cols: Sequence[str], exact: bool = True,
              accuracy: int = 100_000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each column over present values.
 
-    ``exact`` uses ``percentile`` (linear interpolation between neighbours, as
-    pandas does); it keeps a count per distinct value, so for very large
-    columns use ``exact=False``, which uses ``percentile_approx`` with rank
-    error at most ``1 / accuracy`` of the count and always returns a value of
-    the column.
+    ``exact`` interpolates between neighbours, as pandas does.  ``exact=False`` needs
+    one pass and no sort: it uses ``percentile_approx`` with rank error at most
+    ``1 / accuracy`` of the count and always returns a value of the column.
     """
     aggs = []
     for i, c in enumerate(cols):
         v = present(df, c)
-        q = (F.percentile(v, F.lit(QUARTILES)) if exact
-             else F.percentile_approx(v, QUARTILES, accuracy))
         aggs += [F.count(v).alias(f"count__{i}"), F.avg(v).alias(f"mean__{i}"),
-                 F.stddev_samp(v).alias(f"std__{i}"), F.min(v).alias(f"min__{i}"),
-                 q.alias(f"q__{i}"), F.max(v).alias(f"max__{i}")]
-    one = df.agg(*aggs)
-    long = _unpivot(one, cols, ["count", "mean", "std", "min", "q", "max"])
+                 F.stddev_samp(v).alias(f"std__{i}"), F.min(v).alias(f"min__{i}"), F.max(v).alias(f"max__{i}")]
+        if not exact:
+            aggs.append(F.percentile_approx(v, QUARTILES, accuracy).alias(f"q__{i}"))
+    long = _unpivot(df.agg(*aggs), cols, ["count", "mean", "std", "min", "max", *([] if exact else ["q"])])
+    if exact:
+        long = long.join(exact_quartiles(df, cols), "column_name", "left")
     return long.select(
         "column_name", F.col("count").cast("bigint"), "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
@@ -122,32 +154,48 @@ def from_least(df: DataFrame, cols: Sequence[str]) -> dict[str, Column]:
     return {c: present(df, c) - F.lit(least[c]) for c in cols}
 
 
+MOMENTS = ["n", "sa", "sb", "saa", "sbb", "sab"]
+
+
+def _pair_moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sums of products of all column pairs over the rows of a batch where both are present."""
+    for batch in batches:
+        x = batch.to_numpy(dtype="float64", na_value=np.nan)
+        here = ~np.isnan(x)
+        x, m = np.where(here, x, 0.0), here.astype("float64")
+        a, b = np.triu_indices(x.shape[1])
+        found = [m.T @ m, x.T @ m, m.T @ x, (x * x).T @ m, m.T @ (x * x), x.T @ x]
+        out = pd.DataFrame({"a": a, "b": b} | {name: f[a, b] for name, f in zip(MOMENTS, found)})
+        for name, column, other in (("a", a, b), ("b", b, a)):
+            low, high = np.where(here, x, np.inf), np.where(here, x, -np.inf)
+            out[f"low_{name}"] = [low[here[:, j], i].min(initial=np.inf) for i, j in zip(column, other)]
+            out[f"high_{name}"] = [high[here[:, j], i].max(initial=-np.inf) for i, j in zip(column, other)]
+        yield out
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``cols`` over rows where both are present.
 
-    One pass computes the co-moments of every unordered pair; the diagonal is
-    1 unless the column is constant or nearly empty.
+    Each batch of rows becomes a small matrix of moments about the column means, and one
+    aggregate adds the matrices up.  r is null where a column is constant over the rows
+    of the pair; the diagonal is 1 otherwise.
     """
-    vals = from_least(df, cols)
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            k = len(pairs)
-            pairs.append((a, b))
-            aggs += [F.regr_sxy(vals[b], vals[a]).alias(f"sxy__{k}"),
-                     F.regr_sxx(vals[b], vals[a]).alias(f"sxx__{k}"),
-                     F.regr_syy(vals[b], vals[a]).alias(f"syy__{k}")]
-    one = df.agg(*aggs)
-    structs = []
-    for k, (a, b) in enumerate(pairs):
-        r = pearson(F.col(f"sxy__{k}"), F.col(f"sxx__{k}"), F.col(f"syy__{k}"))
-        if a == b:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
-    return one.select(F.explode(F.array(*structs)).alias("_r")).select("_r.*")
+    means = df.agg(*[F.avg(present(df, c)).alias(c) for c in cols]).first()
+    centred = df.select(*[(present(df, c) - F.lit(means[c])).alias(c) for c in cols])
+    ends = ["low_a", "high_a", "low_b", "high_b"]
+    moments = centred.mapInPandas(_pair_moments, ", ".join(["a int, b int", *[f"{c} double" for c in MOMENTS + ends]]))
+    total = moments.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in MOMENTS], *[
+        (F.min if c.startswith("low") else F.max)(c).alias(c) for c in ends])
+    about = lambda s, x, y: F.col(s) - F.col(x) * F.col(y) / F.col("n")
+    varies = (F.col("low_a") < F.col("high_a")) & (F.col("low_b") < F.col("high_b"))
+    r = F.when(varies, F.when(F.col("a") == F.col("b"), 1.0).otherwise(
+        pearson(about("sab", "sa", "sb"), about("saa", "sa", "sa"), about("sbb", "sb", "sb"))))
+    names = F.array(*map(F.lit, cols))
+    pairs = total.select(names[F.col("a")].alias("col_a"), names[F.col("b")].alias("col_b"), r.alias("r"))
+    every = df.sparkSession.createDataFrame([(a, b) for a in cols for b in cols], "col_a string, col_b string")
+    mirrored = pairs.unionByName(pairs.where("col_a <> col_b").select(F.col("col_b").alias("col_a"),
+                                                                      F.col("col_a").alias("col_b"), "r"))
+    return every.join(mirrored, ["col_a", "col_b"], "left")
 
 
 def correlation_with(df: DataFrame, target: str, cols: Sequence[str]) -> DataFrame:
