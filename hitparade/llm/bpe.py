@@ -57,6 +57,7 @@ class BytePairs:
         order = np.argsort(keys)
         self.keys, self.ranks = keys[order], order.astype(np.int32)
         self.merged = np.array([vocabulary[a + b] for a, b in merges], np.int64)
+        self.pairs = dict(zip(self.keys.tolist(), self.ranks.tolist()))
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         wanted = left << 32 | right
@@ -90,7 +91,7 @@ class BytePairs:
     def merge_long(self, parts: np.ndarray) -> np.ndarray:
         """The same merges for one long word, by a heap of ranks and links between parts."""
         ids, after, before = parts.tolist(), list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-        pairs = dict(zip(self.keys.tolist(), self.ranks.tolist())) if len(parts) > SHORT_WORD else {}
+        pairs = self.pairs
         heap = [(r, i, ids[i], ids[i + 1]) for i in range(len(ids) - 1)
                 if (r := pairs.get(ids[i] << 32 | ids[i + 1])) is not None]
         heapq.heapify(heap)
