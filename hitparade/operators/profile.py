@@ -77,35 +77,34 @@ def null_profile(df: DataFrame) -> DataFrame:
 QUARTILES = [0.25, 0.5, 0.75]
 
 
-def exact_quartiles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``column_name`` and ``q``, the quartiles of its present values, interpolated linearly between neighbours.
+def exact_quantiles(values: DataFrame, group: str, shares: Sequence[float]) -> DataFrame:
+    """``group`` and ``q``, the quantiles of column ``v`` in each group, interpolated linearly between neighbours.
 
-    Equal values are counted first.  The counted values are sorted over all tasks, and
-    the totals of the parts, one small row each, tell how many values stand before a
-    part.  So each task sees one range of values and no task a whole column.
+    ``values`` holds both columns, with null values left out.  Equal values are counted
+    first.  The counted values are sorted over all tasks, and the totals of the parts,
+    one small row each, tell how many values of a group stand before a part.  So each
+    task sees one range of values, however large a group is.
     """
-    values = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), present(df, c).alias("v"))
-                                           for c in cols])).alias("_r")).select("_r.*").where(F.col("v").isNotNull())
-    path = work_path(df.sparkSession, "value_counts")
-    (values.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n")).orderBy("column_name", "v")
+    path = work_path(values.sparkSession, "value_counts")
+    (values.where(F.col("v").isNotNull()).groupBy(group, "v").agg(F.count(F.lit(1)).alias("n")).orderBy(group, "v")
      .withColumn("part", F.spark_partition_id()).write.parquet(path))
-    counts = df.sparkSession.read.parquet(path)
-    parts = counts.groupBy("column_name", "part").agg(F.sum("n").alias("inside"))
-    upto, whole = Window.partitionBy("column_name").orderBy("part"), Window.partitionBy("column_name")
-    parts = parts.select("column_name", "part", (F.sum("inside").over(upto) - F.col("inside")).alias("before"),
+    counts = values.sparkSession.read.parquet(path)
+    parts = counts.groupBy(group, "part").agg(F.sum("n").alias("inside"))
+    upto, whole = Window.partitionBy(group).orderBy("part"), Window.partitionBy(group)
+    parts = parts.select(group, "part", (F.sum("inside").over(upto) - F.col("inside")).alias("before"),
                          F.sum("inside").over(whole).alias("rows"))
-    end = F.col("before") + F.sum("n").over(Window.partitionBy("column_name", "part").orderBy("v"))
-    placed = counts.join(parts, ["column_name", "part"]).withColumn("end", end)
+    end = F.col("before") + F.sum("n").over(Window.partitionBy(group, "part").orderBy("v"))
+    placed = counts.join(parts, [group, "part"]).withColumn("end", end)
 
     def value_at(place: Column) -> Column:
         return F.max(F.when((place >= F.col("end") - F.col("n")) & (place < F.col("end")), F.col("v")))
 
     found = []
-    for share in QUARTILES:
+    for share in shares:
         place = (F.col("rows") - 1) * F.lit(share)
         low, high = value_at(F.floor(place)), value_at(F.ceil(place))
         found.append(low + (high - low) * F.max(place - F.floor(place)))
-    return placed.groupBy("column_name").agg(F.array(*found).alias("q"))
+    return placed.groupBy(group).agg(F.array(*found).alias("q"))
 
 
 def describe(df: DataFrame, cols: Sequence[str], exact: bool = True,
@@ -125,7 +124,9 @@ def describe(df: DataFrame, cols: Sequence[str], exact: bool = True,
             aggs.append(F.percentile_approx(v, QUARTILES, accuracy).alias(f"q__{i}"))
     long = _unpivot(df.agg(*aggs), cols, ["count", "mean", "std", "min", "max", *([] if exact else ["q"])])
     if exact:
-        long = long.join(exact_quartiles(df, cols), "column_name", "left")
+        values = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), present(df, c).alias("v"))
+                                               for c in cols])).alias("_r")).select("_r.*")
+        long = long.join(exact_quantiles(values, "column_name", QUARTILES), "column_name", "left")
     return long.select(
         "column_name", F.col("count").cast("bigint"), "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
@@ -34,11 +34,15 @@ def fit_linear(train: DataFrame, features: Sequence[str], label: str) -> Pipelin
 
 
 def fit_forest(train: DataFrame, features: Sequence[str], label: str, seed: int = 7,
-               num_trees: int = 60, max_depth: int = 8, min_instances: int = 1) -> PipelineModel:
+               num_trees: int = 60, max_depth: int = 8, min_instances: int = 1,
+               fill: Sequence[str] = ()) -> PipelineModel:
+    """Fit a random forest; null and NaN in the columns ``fill`` count as the training rows' median, also when scoring."""
     rf = RandomForestRegressor(featuresCol="_features", labelCol=label, predictionCol="_log_pred",
                                numTrees=num_trees, maxDepth=max_depth,
                                minInstancesPerNode=min_instances, seed=seed)
-    return Pipeline(stages=[_assembler(features), rf]).fit(train)
+    filled = [f"_{c}_filled" if c in fill else c for c in features]
+    imputer = [Imputer(strategy="median", inputCols=list(fill), outputCols=[f"_{c}_filled" for c in fill])] if fill else []
+    return Pipeline(stages=[*imputer, _assembler(filled), rf]).fit(train)
 
 
 def predict_exp(model: PipelineModel, df: DataFrame, out: str) -> DataFrame:

@@ -10,11 +10,13 @@ beside the run so new listings can be scored later.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features as FE
 from ..operators import regression as RG
+from ..operators.profile import exact_quantiles
 from ..session import work_path
 from ..sources.tables import read_table
 
@@ -30,15 +32,27 @@ def listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listings")
 
 
+def is_entire_home() -> Column:
+    return F.coalesce(F.lower(F.trim(F.col("room_type"))) == ENTIRE_HOME, F.lit(False))
+
+
+def priced() -> Column:
+    """Whether a listing has a real price; NaN would pass as above 0."""
+    return F.coalesce((F.col("price") > 0) & ~F.isnan("price"), F.lit(False))
+
+
+def with_features(df: DataFrame) -> DataFrame:
+    """Every listing with the model's features, null where they are missing."""
+    return df.select("listing_id", "price", is_entire_home().cast("int").alias("entire_home"),
+                     F.log1p(F.col("bedrooms").cast("double")).alias("bedrooms"), "restaurant_score",
+                     "attraction_score")
+
+
 def usable(df: DataFrame) -> DataFrame:
     """Listings with a positive price and every feature, plus the whole-home flag and log price."""
-    ok = df.where(F.col("price").isNotNull() & (F.col("price") > 0) & F.col("bedrooms").isNotNull()
+    ok = df.where(priced() & F.col("bedrooms").isNotNull()
                   & F.col("restaurant_score").isNotNull() & F.col("attraction_score").isNotNull())
-    flag = (F.lower(F.trim(F.col("room_type"))) == ENTIRE_HOME).cast("int")
-    return (ok.select("listing_id", "price", F.coalesce(flag, F.lit(0)).alias("entire_home"),
-                      F.log1p(F.col("bedrooms").cast("double")).alias("bedrooms"), "restaurant_score",
-                      "attraction_score")
-            .withColumn("log_price", F.log("price")))
+    return with_features(ok).withColumn("log_price", F.log("price"))
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +135,47 @@ def listing_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     out.append(RG.rmse(baseline, "price", "predicted_price").select(F.lit("mean").alias("model"), "rows", "rmse"))
     result = out[0].unionByName(out[1]).unionByName(out[2])
     return result.select("model", F.col("rows").alias("test_rows"), "rmse")
+
+
+def fit_price_model(rows: DataFrame, path: str) -> None:
+    """Fit the forest on all usable listings of ``rows`` and save it, with what fills missing features, under ``path``."""
+    RG.fit_forest(usable(rows), FEATURES, "log_price", seed=SEED, fill=FEATURES[1:]).save(path)
+
+
+def score_prices(rows: DataFrame, path: str) -> DataFrame:
+    """Price every listing with the model saved under ``path``; a prediction depends on its own row alone."""
+    return RG.predict_exp(PipelineModel.load(path), with_features(rows), "predicted_price").select(
+        "listing_id", "price", "predicted_price")
+
+
+def listing_price_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A price for every listing, also without a price or with missing features, from a saved forest."""
+    path = work_path(spark, "models", "scoring")
+    fit_price_model(listings(spark, data_dir), path)
+    return score_prices(listings(spark, data_dir), path)
+
+
+def rental_pressure_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per neighbourhood the share of whole homes, those of hosts with several, and their exact median price."""
+    rows = listings(spark, data_dir).select(F.struct("city", "neighbourhood").alias("area"), "host_id",
+                                            is_entire_home().alias("home"), F.when(priced(), F.col("price")).alias("price"))
+    several = rows.where("home").groupBy("host_id").count().where("count > 1").select("host_id", F.lit(True).alias("several"))
+    homes = F.count_if("home")
+    areas = rows.join(several, "host_id", "left").groupBy("area").agg(
+        F.count(F.lit(1)).alias("listings"), homes.alias("entire_homes"),
+        (homes / F.count(F.lit(1))).alias("entire_home_share"),
+        F.count_if(F.col("home") & F.col("several")).alias("investor_homes"))
+    median = exact_quantiles(rows.where("home").select("area", F.col("price").alias("v")), "area", [0.5])
+    return areas.join(median, "area", "left").select(
+        "area.*", "listings", "entire_homes", "entire_home_share", "investor_homes", F.col("q")[0].alias("median_price"))
+
+
+RENTAL_PRESSURE_BY_AREA_SQL = """
+WITH rows AS (SELECT *, coalesce(lower(trim(room_type, ' ')) = 'entire home/apt', false) AS home FROM listings),
+several AS (SELECT host_id FROM rows WHERE home GROUP BY host_id HAVING count(*) > 1)
+SELECT city, neighbourhood, count(*) AS listings, count(*) FILTER (home) AS entire_homes,
+       count(*) FILTER (home) / count(*) AS entire_home_share,
+       count(*) FILTER (home AND host_id IN (SELECT host_id FROM several)) AS investor_homes,
+       quantile_cont(price, 0.5) FILTER (home AND price > 0 AND NOT isnan(price)) AS median_price
+FROM rows GROUP BY city, neighbourhood
+"""

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitparade.plans import listing_models as L
+from hitparade.session import work_path
+from tests.oracle import assert_same_rows, duck
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +48,27 @@ def test_log_price_orders_as_price(spark, odd_dir):
     assert s.log_price.is_monotonic_increasing
     raw = L.listings(spark, odd_dir).where(F.col("price") > 0).count()
     assert len(df) == raw
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_rental_pressure(spark, which, request):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(L.rental_pressure_by_area(spark, data_dir), duck(data_dir, L.RENTAL_PRESSURE_BY_AREA_SQL, ["listings"]))
+
+
+def test_scoring_with_a_saved_model(spark, odd_dir):
+    rows, path = L.listings(spark, odd_dir), work_path(spark, "test_model")
+    L.fit_price_model(rows, path)
+    found = L.score_prices(rows, path).toPandas()
+    good = L.usable(rows).toPandas()
+    assert len(found) == rows.count() and found.predicted_price.between(good.price.min(), good.price.max()).all()
+    features = L.with_features(rows).toPandas().drop(columns="price").drop_duplicates("listing_id")
+    same = found.drop_duplicates("listing_id").merge(features, on="listing_id").groupby(L.FEATURES, dropna=False)
+    assert (same.predicted_price.nunique() == 1).all()
+    fit = found.merge(good[["listing_id"]].drop_duplicates(), on="listing_id")
+    fit = fit[fit.price > 0]
+    error = lambda guess: ((guess - fit.price).abs() / fit.price).median()
+    assert error(fit.predicted_price) < error(fit.price.median())
+    few = L.score_prices(rows.where("listing_id % 7 = 0"), path).toPandas()
+    assert set(map(tuple, few[["listing_id", "predicted_price"]].values)) <= set(
+        map(tuple, found[["listing_id", "predicted_price"]].values))
