@@ -43,15 +43,19 @@ PROBES = 4
 Layer = dict[int, tuple[int, "Broadcast[np.ndarray]"]]
 
 
-def _probes(hashes: np.ndarray, slots: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Slot and bit of every probe of a filter of ``slots`` words, a power of two."""
-    for i in range(PROBES):
-        h = textbytes.mix(hashes + np.uint64(i))
-        yield (h & np.uint64(slots - 1)).astype(np.int64), np.uint64(1) << (h >> np.uint64(58))
+def _probe(hashes: np.ndarray, i: int, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """Slot and bit of the ``i``-th probe of a filter of ``slots`` words, a power of two."""
+    h = textbytes.mix(hashes + np.uint64(i))
+    return (h & np.uint64(slots - 1)).astype(np.int64), np.uint64(1) << (h >> np.uint64(58))
 
 
 def _held(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return reduce(np.logical_and, ((bits[slot] & bit) != 0 for slot, bit in _probes(hashes, len(bits))))
+    """Places of the hashes that the filter holds."""
+    left = np.arange(len(hashes))
+    for i in range(PROBES):
+        slot, bit = _probe(hashes[left], i, len(bits))
+        left = left[(bits[slot] & bit) != 0]
+    return left
 
 
 def _group_hashes(groups: pa.Array) -> np.ndarray:
@@ -68,7 +72,8 @@ def _filter(keys: DataFrame, count: int) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for slot, bit in _probes(batch.column("key").to_numpy().view(np.uint64), slots):
+            for i in range(PROBES):
+                slot, bit = _probe(batch.column("key").to_numpy().view(np.uint64), i, slots)
                 yield pa.RecordBatch.from_pydict({"slot": slot, "bits": bit.view(np.int64)})
 
     found = (keys.select("key").mapInArrow(run, "slot long, bits long")
@@ -109,10 +114,9 @@ def _count(words: _Words, step: int, cycle: int, longest: int,
             # A phrase begins after both of its parts, of which ``reached`` tells the step, or 0.
             at = np.flatnonzero(words.joined[size - 2:] & (reached[:-1] > 0) & (reached[1:] > 0))
             begun = np.maximum(reached[:-1], reached[1:])[at]
-        keys, first, back, counts = np.unique(words.keys(at, size), return_index=True, return_inverse=True,
-                                              return_counts=True)
-        active = begun[first] + cycle >= step
-        yield size, keys[active], words.rows[at[first[active]]], counts[active]
+        keys, active = words.keys(at, size), np.flatnonzero(begun + cycle >= step)
+        found, first, counts = np.unique(keys[active], return_index=True, return_counts=True)
+        yield size, found, words.rows[at[active[first]]], counts
         if size < longest:
             level = np.zeros(len(keys), np.int64)
             for number, layer in enumerate(layers, 1):
@@ -120,7 +124,7 @@ def _count(words: _Words, step: int, cycle: int, longest: int,
                     unknown = np.flatnonzero(level == 0)
                     level[unknown[_held(layer[size].value, keys[unknown])]] = number
             reached = np.zeros(max(0, len(words.starts) - size + 1), np.int64)
-            reached[at] = level[back]
+            reached[at] = level
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Words, pa.Array, np.ndarray]]:
@@ -161,7 +165,7 @@ def _read_back(longest: int, wanted: Broadcast):
                     at = at[words.joined[at + size - 2]]
                 keys = words.keys(at, size)
                 row = rows[words.rows[at]]
-                hit = np.flatnonzero(_held(wanted.value, _witness(keys, row)))
+                hit = _held(wanted.value, _witness(keys, row))
                 hit = hit[np.unique(keys[hit] + row[hit].view(np.uint64), return_index=True)[1]]
                 starts, ends = words.starts[at[hit]], words.ends[at[hit] + size - 1]
                 offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)

@@ -12,6 +12,10 @@ from hitparade.llm import (bpe, chat_format, chat_layouts, chat_repair, collocat
 from hitparade.llm import near_duplicates as near
 from hitparade.llm.digests import ordered_digests
 from hitparade.llm.staging import read_table
+from hitparade.llm.url_filter import Rule, filter_urls
+
+URL_RULES = [Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"),
+             Rule("allow", "org", "/fr/")]
 
 
 def _tokenizer(name: str) -> str:
@@ -34,6 +38,12 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     return line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
 
 
+def filtered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge all pages; the list holds the addresses that were fetched through a feed's tracking link."""
+    pages = read_table(spark, data_dir, "pages")
+    return filter_urls(pages, pages.where("url like '%utm_source=%'").select("url"), URL_RULES)
+
+
 def documents_by_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdicts of the quality rules for all documents."""
     return quality_rules.apply_rules(read_table(spark, data_dir, "documents"))
