@@ -26,13 +26,13 @@ from hitparade.llm.textbytes import Texts
 SHINGLE, PERCENT, MISS = 5, 80, 1e-6
 
 
-def _gnu(name: str, version: str) -> list[str]:
-    """The notices of a GNU licence: any later version, this version only, and the short form."""
-    terms = f"you can redistribute it and/or modify it under the terms of the GNU {name}"
-    return [f"This work is licensed under the GNU {name}, version {version}.",
-            f"This program is free software: {terms} as published by the Free Software Foundation, either version "
-            f"{version} of the License, or (at your option) any later version.",
-            f"This program is free software: {terms} version {version} as published by the Free Software Foundation."]
+def _gnu(licence: str, name: str, version: str) -> dict[str, list[str]]:
+    """The notices of a GNU licence, for any later version and for this version only."""
+    terms = f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name}"
+    return {f"{licence}-or-later": [f"{terms} as published by the Free Software Foundation, either version {version} of the "
+                                    "License, or (at your option) any later version."],
+            f"{licence}-only": [f"{terms} version {version} as published by the Free Software Foundation.",
+                                f"This work is licensed under the GNU {name}, version {version}."]}
 
 
 def _creative_commons() -> dict[str, list[str]]:
@@ -75,13 +75,13 @@ NOTICES = {
         "Licensed under the ISC License.",
         f"{_ISC}, provided that the above copyright notice and this permission notice appear in all copies."],
     "0BSD": [f"{_ISC}."],
-    "GPL-1.0": _gnu("General Public License", "1"),
-    "GPL-2.0": _gnu("General Public License", "2"),
-    "GPL-3.0": _gnu("General Public License", "3"),
-    "LGPL-2.0": _gnu("Library General Public License", "2"),
-    "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
-    "LGPL-3.0": _gnu("Lesser General Public License", "3"),
-    "AGPL-3.0": _gnu("Affero General Public License", "3"),
+    **_gnu("GPL-1.0", "General Public License", "1"),
+    **_gnu("GPL-2.0", "General Public License", "2"),
+    **_gnu("GPL-3.0", "General Public License", "3"),
+    **_gnu("LGPL-2.0", "Library General Public License", "2"),
+    **_gnu("LGPL-2.1", "Lesser General Public License", "2.1"),
+    **_gnu("LGPL-3.0", "Lesser General Public License", "3"),
+    **_gnu("AGPL-3.0", "Affero General Public License", "3"),
     "MPL-1.1": [
         "The contents of this file are subject to the Mozilla Public License Version 1.1 (the License); you may not use "
         "this file except in compliance with the License."],

@@ -207,13 +207,14 @@ def test_license_scan_tells_licences_apart(spark):
     """Every notice is found under its own name, also between others of its family and with a word changed."""
     notices = [(name, text) for name, texts in license_scan.NOTICES.items() for text in texts]
     rows = [(i, f"some words before {text} and after") for i, (_, text) in enumerate(notices)]
-    gnu = [license_scan.NOTICES[x][1] for x in ("GPL-2.0", "GPL-3.0", "GPL-3.0", "AGPL-3.0")]
+    gnu = [license_scan.NOTICES[x][0] for x in
+           ("GPL-2.0-or-later", "GPL-3.0-or-later", "GPL-3.0-only", "AGPL-3.0-or-later")]
     rows += [(1000, "\n".join(gnu)), (1001, gnu[0].replace("redistribute", "share")), (1002, "All rights. Reserved rights")]
     found = {}
     for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id", "first_word").collect():
         found.setdefault(r.doc_id, []).append(r.license)
     assert found == {i: [name] for i, (name, _) in enumerate(notices)} | {
-        1000: ["GPL-2.0", "GPL-3.0", "GPL-3.0", "AGPL-3.0"], 1001: ["GPL-2.0"], 1002: ["LicenseRef-All-Rights-Reserved"]}
+        1000: ["GPL-2.0-or-later", "GPL-3.0-or-later", "GPL-3.0-only", "AGPL-3.0-or-later"], 1001: ["GPL-2.0-or-later"], 1002: ["LicenseRef-All-Rights-Reserved"]}
 
 
 def test_vector_search(spark):
