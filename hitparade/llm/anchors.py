@@ -38,6 +38,11 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(out[:-rest], out[rest:]) if rest else out
 
 
+def grams(hashed: RangeHash) -> np.ndarray:
+    """Hash of the run of GRAM bytes that starts at each byte."""
+    return mix((hashed.sums[GRAM:] - hashed.sums[:-GRAM]) * hashed.down[:len(hashed.sums) - GRAM])
+
+
 def stretches(texts: Texts, length: int) -> Stretches:
     """All stretches of a block.  ``repeats`` marks those that may hold one passage twice."""
     n, width = len(texts.data), length - GRAM + 1
@@ -46,8 +51,8 @@ def stretches(texts: Texts, length: int) -> Stretches:
         none = np.zeros(0, np.int64)
         return Stretches(none.view(np.uint64), none.view(np.uint64), none, none, none, none.astype(bool))
     hashed = RangeHash(texts.data)
-    grams = mix((hashed.sums[GRAM:] - hashed.sums[:-GRAM]) * hashed.down[:n - GRAM + 1])
-    names = _sliding(grams, width, np.minimum)
+    hashes = grams(hashed)
+    names = _sliding(hashes, width, np.minimum)
     inside = np.zeros(n + 1, np.int8)
     long = sizes >= length
     np.add.at(inside, texts.offsets[:-1][long], 1)
@@ -55,9 +60,9 @@ def stretches(texts: Texts, length: int) -> Stretches:
     inside = np.cumsum(inside[:len(names)], dtype=np.int8) > 0
 
     shown = np.concatenate([np.zeros(width - 1, np.uint64), np.where(inside, names, 0), np.zeros(width - 1, np.uint64)])
-    anchors = np.flatnonzero(grams == _sliding(shown, width, np.maximum))
-    again = (grams[anchors[1:]] == grams[anchors[:-1]]) & (np.diff(anchors) <= width)
-    twice = np.unique(grams[anchors[1:][again]])
+    anchors = np.flatnonzero(hashes == _sliding(shown, width, np.maximum))
+    again = (hashes[anchors[1:]] == hashes[anchors[:-1]]) & (np.diff(anchors) <= width)
+    twice = np.unique(hashes[anchors[1:][again]])
 
     first = inside.copy()
     first[1:] &= (names[1:] != names[:-1]) | ~inside[:-1]

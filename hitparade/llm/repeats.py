@@ -7,15 +7,22 @@
 3. What is left are stretches that overlap in part, at the edges of repeated
    passages.  Hashes drop the passages that occur once, and a suffix array of the
    rest brings equal passages together.
+
+A name that many different stretches share, or one long stretch of repetitive text,
+is split first: its passages agree in the bytes that gave the name, so they are named
+anew by these and half of the bytes that are still free.  Each split halves the free
+bytes, and passages without any are equal, so every name ends up small.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +33,11 @@ from hitparade.llm.tokens import ragged
 
 #: A filter of names has 2^25 bits, 4 MB, whatever the corpus; false positives cost time only.
 FILTER_WORDS = 1 << 19
-#: Stretches of one suffix-array task, and of one name before its passages are dealt out one by one.
-TASK_STRETCHES, NAME_STRETCHES = 10_000, 20_000
+#: Text of one suffix-array task, and of one name before it is split.
+TASK_BYTES, NAME_BYTES = 2 << 20, 1 << 20
 
 STRETCH = "name long, content long, at long, row long, start long, end long, text binary"
+SPAN = ["at", "row", "start", "end"]
 
 
 def _name_filter(names: DataFrame) -> np.ndarray:
@@ -152,6 +160,78 @@ def repeated_passages(names: np.ndarray, texts: list[bytes], length: int) -> tup
     return owner, start - begins[owner], end - begins[owner]
 
 
+def narrowed(texts: list[bytes], names: np.ndarray, cores: np.ndarray, width: int, length: int) -> dict[str, np.ndarray]:
+    """Cut stretches where their passages differ in what lies beside the ``width`` bytes that they share.
+
+    ``cores`` tells where the shared bytes begin; -1 stands for the first run of GRAM bytes in a passage whose
+    hash is the name.  Returns ``owner``, ``start`` and ``end`` of the parts (places in the joined texts), their
+    ``name``, ``content`` and ``core``.
+    """
+    sizes = np.array([len(t) for t in texts])
+    begins = np.cumsum(sizes) - sizes
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    hashed = textbytes.RangeHash(data)
+    counts = sizes - length + 1
+    owner, at = np.repeat(np.arange(len(sizes)), counts), ragged(begins, counts)
+    core = (begins + cores)[owner]
+    if width == anchors.GRAM:
+        place = np.arange(len(data) - width + 1)
+        named = anchors.grams(hashed) == np.repeat(names, sizes)[:len(place)]
+        core = np.minimum.accumulate(np.where(named, place, len(data))[::-1])[::-1][at]
+    half = (length - width + 1) // 2
+    core = np.where(length - width - (core - at) >= half, core, core - half)
+    new = np.ones(len(at) + 1, bool)
+    new[1:-1] = (np.diff(owner) != 0) | (np.diff(core) != 0)
+    first, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+    start, end, core = at[first], at[last] + length, core[first]
+    return {"owner": owner[first], "start": start, "end": end, "core": core - start,
+            "name": hashed(core, core + width + half), "content": hashed(start, end)}
+
+
+def _split(crowded: DataFrame, width: int, length: int) -> DataFrame:
+    """STRETCH rows with ``core`` for the parts of crowded stretches.
+
+    Parts that repeat an earlier one of the same batch come back without a name, neighbours as one span.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by([(c, "ascending") for c in ("at", "row", "start")])
+            ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy())
+            low = 0
+            while low < len(ends):
+                before = ends[low - 1] if low else 0
+                high = max(low + 1, int(np.searchsorted(ends, before + textbytes.BLOCK_BYTES, "right")))
+                rows = batch.slice(low, high - low)
+                low = high
+                texts = rows.column("text").to_pylist()
+                part = narrowed(texts, rows.column("name").to_numpy().view(np.uint64), rows.column("core").to_numpy(),
+                                width, length)
+                _, fresh = np.unique(textbytes.mix(part["name"]) + part["content"], return_index=True)
+                copied = np.ones(len(part["start"]), bool)
+                copied[fresh] = False
+                fresh.sort()
+                copies = np.flatnonzero(copied)
+                joined = np.zeros(len(copies) + 1, bool)
+                joined[1:-1] = (np.diff(copies) == 1) & (np.diff(part["owner"][copies]) == 0)
+                first, last = copies[~joined[:-1]], copies[~joined[1:]]
+                data = b"".join(texts)
+                spans = list(zip(part["start"][fresh].tolist(), part["end"][fresh].tolist()))
+                owner = np.concatenate([part["owner"][fresh], part["owner"][first]])
+                sizes = np.array([len(t) for t in texts])
+                shift = rows.column("start").to_numpy()[owner] - (np.cumsum(sizes) - sizes)[owner]
+                nameless = pa.nulls(len(first), pa.int64())
+                known = lambda c: pa.concat_arrays([pa.array(part[c][fresh].view(np.int64)), nameless])
+                yield pa.RecordBatch.from_pydict({
+                    "name": known("name"), "content": known("content"),
+                    "at": rows.column("at").take(pa.array(owner)), "row": rows.column("row").take(pa.array(owner)),
+                    "start": pa.array(np.concatenate([part["start"][fresh], part["start"][first]]) + shift),
+                    "end": pa.array(np.concatenate([part["end"][fresh], part["end"][last]]) + shift),
+                    "text": pa.array([data[a:b] for a, b in spans] + [None] * len(first), pa.binary()),
+                    "core": known("core")})
+
+    return crowded.select("name", "at", "row", "start", "text", "core").mapInArrow(run, STRETCH + ", core long")
+
+
 def _resolve(firsts: DataFrame, length: int, tasks: int) -> DataFrame:
     """Repeats among stretches that have one name and differ."""
     def run(group: pa.Table) -> pa.Table:
@@ -163,40 +243,39 @@ def _resolve(firsts: DataFrame, length: int, tasks: int) -> DataFrame:
         return pa.table({"at": group.column("at").take(own), "row": group.column("row").take(own),
                          "start": pa.array(begin + start), "end": pa.array(begin + end)})
 
-    return (firsts.withColumn("task", F.pmod(F.xxhash64("name"), F.lit(tasks)))
+    return (firsts.select("name", "at", "row", "start", "text", F.pmod(F.xxhash64("name"), F.lit(tasks)).alias("task"))
             .groupBy("task").applyInArrow(run, "at long, row long, start long, end long"))
 
 
-def repeated_spans(docs: DataFrame, length: int, name_stretches: int = NAME_STRETCHES) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int, name_bytes: int = NAME_BYTES) -> DataFrame:
     """(at, row, start, end): parts of ``keyed`` documents that repeat earlier passages; they may overlap."""
     names = written(_names(docs, length), "names")
-    found = written(_stretches(docs, names, length), "stretches")
-    first = F.min(F.struct("at", "row", "start", "end")).alias("first")
-    firsts = written(found.groupBy("name", "content", "open").agg(first).select("name", "content", "open", "first.*"),
-                     "firsts")
-    later = lambda rows, least: (rows.join(least.select("name", "content", F.struct("at", "row", "start").alias("least")),
-                                           ["name", "content"])
-                                 .where(F.struct("at", "row", "start") != F.col("least"))
-                                 .select("at", "row", "start", "end"))
-    unsure = firsts.where("open").join(found.where("open").select("name", "content", "at", "row", "start", "text"),
-                                       ["name", "content", "at", "row", "start"])
-    crowded = written(firsts.where("open").groupBy("name").count().where(F.col("count") > name_stretches)
-                      .select("name"), "crowded")
-    tasks = max(1, math.ceil(firsts.where("open").count() / TASK_STRETCHES))
-    spans = later(found, firsts).unionByName(_resolve(unsure.join(crowded, "name", "left_anti"), length, tasks))
-    if crowded.isEmpty():
-        return spans
-    single = written(unsure.join(crowded, "name").select(
-        "at", "row", "start", "text", F.explode(F.sequence(F.lit(0), F.octet_length("text") - length)).alias("i"))
-        .withColumn("passage", F.substring("text", F.col("i") + 1, F.lit(length)))
-        .select(F.xxhash64("passage").alias("name"), F.xxhash64(F.lit(1), "passage").alias("content"), "at", "row",
-                (F.col("start") + F.col("i")).alias("start"), (F.col("start") + F.col("i") + length).alias("end")),
-        "passages")
-    return spans.unionByName(later(single, written(
-        single.groupBy("name", "content").agg(first).select("name", "content", "first.*"), "first_passages")))
-
-
-def drop_repeats(docs: DataFrame, length: int = 100, name_stretches: int = NAME_STRETCHES,
+    found = written(_stretches(docs, names, length).withColumn("core", F.lit(-1).cast("long")), "stretches")
+    spans, width = [], anchors.GRAM
+    while True:
+        firsts = written(found.where("name is not null").groupBy("name", "content", "open")
+                         .agg(F.min(F.struct(*SPAN)).alias("first")).select("name", "content", "open", "first.*"), "firsts")
+        least = firsts.select("name", "content", F.struct("at", "row", "start").alias("least"))
+        spans.append(found.join(least, ["name", "content"]).where(F.struct("at", "row", "start") != F.col("least"))
+                     .select(*SPAN))
+        sizes = written(firsts.groupBy("name").agg(F.count("*").alias("n"), F.max("open").alias("open"),
+                                                   F.sum(F.col("end") - F.col("start")).alias("bytes"))
+                        .where("n > 1 or open").select("name", "bytes"), "sizes")
+        unsure = (firsts.select("name", "content", "at", "row", "start").join(sizes, "name")
+                  .join(found.select("name", "content", "at", "row", "start", "text", "core"),
+                        ["name", "content", "at", "row", "start"]))
+        small = F.col("bytes") <= name_bytes
+        total = sizes.agg(F.sum(F.when(small, F.col("bytes"))), F.max("bytes")).first()
+        if total[0]:
+            spans.append(_resolve(unsure.where(small), length, math.ceil(total[0] / TASK_BYTES)))
+        if (total[1] or 0) <= name_bytes:
+            return reduce(DataFrame.unionByName, spans)
+        found = written(_split(unsure.where(~small), width, length).withColumn("open", F.lit(False)), "parts")
+        spans.append(found.where("name is null").select(*SPAN))
+        width += (length - width + 1) // 2
+
+
+def drop_repeats(docs: DataFrame, length: int = 100, name_bytes: int = NAME_BYTES,
                  carry: list[str] | None = None, whole_characters: bool = False) -> DataFrame:
     """Remove every byte of ``docs`` (doc_id, text) that a repeated passage of ``length`` bytes covers.
 
@@ -207,10 +286,10 @@ def drop_repeats(docs: DataFrame, length: int = 100, name_stretches: int = NAME_
     repeat both doc_id and text count as one document and lose the same bytes.
     The columns named in ``carry`` come back in the struct ``others``.  With
     ``whole_characters`` a character goes whole if any of its bytes goes, so
-    ``kept`` is valid UTF-8.
+    ``kept`` is valid UTF-8.  Names with more than ``name_bytes`` of text are split.
     """
     docs, others = keyed(docs, carry), ["others"] if carry else []
-    spans = (repeated_spans(docs, length, name_stretches).groupBy("at", "row")
+    spans = (repeated_spans(docs, length, name_bytes).groupBy("at", "row")
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -254,17 +254,33 @@ def test_pipeline_cuts_whole_characters_only(spark):
     assert {r.doc_id: r.text for r in left} == {1: rows[0][1], 2: "x��", 3: "no repeat �"}
 
 
-@pytest.mark.parametrize("name_stretches", [20_000, 3])
-def test_repeated_passages(docs, rows, empty, name_stretches):
-    seen, expected = set(), {}
-    for i, text in [rows[-1], *rows[:-1]]:
+def without_repeats(rows):
+    """Hash of what is left of each text, null ids first."""
+    seen, left = set(), {}
+    for i, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
         raw = (text or "").encode()
         gone = bytearray(len(raw))
         for start in range(len(raw) - 99):
             if raw[start:start + 100] in seen:
                 gone[start:start + 100] = b"\1" * 100
             seen.add(raw[start:start + 100])
-        expected[i] = hashlib.sha256(bytes(x for x, g in zip(raw, gone) if not g)).hexdigest()
-    found = repeats.drop_repeats(docs, name_stretches=name_stretches).collect()
-    assert {r.doc_id: hashlib.sha256(r.kept).hexdigest() for r in found} == expected
+        left[i] = hashlib.sha256(bytes(x for x, g in zip(raw, gone) if not g)).hexdigest()
+    return left
+
+
+@pytest.mark.parametrize("name_bytes", [repeats.NAME_BYTES, 0])
+def test_repeated_passages(docs, rows, empty, name_bytes):
+    found = repeats.drop_repeats(docs, name_bytes=name_bytes).collect()
+    assert {r.doc_id: hashlib.sha256(r.kept).hexdigest() for r in found} == without_repeats(rows)
     assert repeats.drop_repeats(empty).count() == 0
+
+
+def test_passages_around_one_phrase(spark):
+    """A phrase of 80 bytes stands in 300 made-up texts, between few different neighbours; two texts are periodic."""
+    rng = random.Random(9)
+    phrase = "".join(rng.choice("abcdefgh ") for _ in range(80))
+    beside = ["".join(rng.choice("xyz") for _ in range(12)) for _ in range(6)]
+    rows = [(i, f"{i} {rng.choice(beside)}{rng.choice(beside)}{phrase}{rng.choice(beside)}{rng.choice(beside)} {i}")
+            for i in range(300)] + [(300, "one two three " * 400), (301, "wo three one t" * 300 + phrase * 3)]
+    found = repeats.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string"), name_bytes=2000).collect()
+    assert {r.doc_id: hashlib.sha256(r.kept).hexdigest() for r in found} == without_repeats(rows)
