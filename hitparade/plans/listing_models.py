@@ -179,3 +179,23 @@ SELECT city, neighbourhood, count(*) AS listings, count(*) FILTER (home) AS enti
        quantile_cont(price, 0.5) FILTER (home AND price > 0 AND NOT isnan(price)) AS median_price
 FROM rows GROUP BY city, neighbourhood
 """
+
+
+def listing_price_vs_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each real price beside the exact median price of like homes: same area, bedrooms and whole-home flag."""
+    like = F.struct("city", "neighbourhood", is_entire_home().alias("entire_home"), "bedrooms")
+    rows = (listings(spark, data_dir).where(priced() & (F.col("price") < float("inf")))
+            .select("listing_id", "price", like.alias("like")))
+    medians = exact_quantiles(rows.select("like", F.col("price").alias("v")), "like", [0.5])
+    peers = rows.groupBy("like").agg(F.count(F.lit(1)).alias("peers")).join(medians, "like")
+    return rows.join(peers, "like").select("listing_id", "price", "peers", F.col("q")[0].alias("peer_median"),
+                                           (F.col("price") / F.col("q")[0]).alias("price_ratio"))
+
+
+LISTING_PRICE_VS_PEERS_SQL = """
+WITH used AS (SELECT *, coalesce(lower(trim(room_type, ' ')) = 'entire home/apt', false) AS home
+              FROM listings WHERE price > 0 AND isfinite(price))
+SELECT listing_id, price, count(*) OVER peers AS peers, quantile_cont(price, 0.5) OVER peers AS peer_median,
+       price / quantile_cont(price, 0.5) OVER peers AS price_ratio
+FROM used WINDOW peers AS (PARTITION BY city, neighbourhood, home, bedrooms)
+"""

@@ -162,3 +162,38 @@ def page_chart_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = chart_page_etl(spark, data_dir)
     return (rows.groupBy(month_name(F.col("week_ending")).alias("month"))
             .agg(floored_mean("sales").alias("average_sales")))
+
+
+def incomplete_weeks(rows: DataFrame) -> DataFrame:
+    """Saturdays of a page's chart year for which ``rows`` (as ``typed_weeks`` gives) hold no complete row."""
+    complete = F.col("song").isNotNull() & F.col("artists").isNotNull() & F.col("sales").isNotNull()
+    listed = rows.groupBy("page_id", "week_ending").agg(F.bool_or(complete).alias("complete"))
+    new_year = F.make_date("chart_year", F.lit(1), F.lit(1))
+    saturdays = F.sequence(F.next_day(F.date_sub(new_year, 1), "SAT"), F.make_date("chart_year", F.lit(12), F.lit(31)),
+                           F.expr("interval 7 days"))
+    due = (rows.select("page_id", "market", "chart_year").distinct()
+           .select("page_id", "market", "chart_year", F.explode(saturdays).alias("week_ending")))
+    problem = F.when(F.col("complete").isNull(), "missing").otherwise("incomplete")
+    return (due.join(listed, ["page_id", "week_ending"], "left").where("complete is null or not complete")
+            .select("page_id", "market", "chart_year", "week_ending", problem.alias("problem")))
+
+
+def chart_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks that an extracted page should list but lacks, or lists without song, artists or sales."""
+    return incomplete_weeks(chart_page_etl(spark, data_dir))
+
+
+# The same gaps in portable SQL over a view of the extracted weeks.
+CHART_PAGE_GAPS_SQL = """
+WITH due AS (
+  SELECT page_id, market, chart_year, CAST(day AS DATE) AS week_ending
+  FROM (SELECT DISTINCT page_id, market, chart_year FROM page_weeks),
+       LATERAL (SELECT unnest(generate_series(make_date(chart_year, 1, 1), make_date(chart_year, 12, 31),
+                                              INTERVAL 1 DAY)) AS day)
+  WHERE dayofweek(day) = 6),
+listed AS (
+  SELECT page_id, week_ending, bool_or(song IS NOT NULL AND artists IS NOT NULL AND sales IS NOT NULL) AS complete
+  FROM page_weeks GROUP BY page_id, week_ending)
+SELECT page_id, market, chart_year, week_ending, CASE WHEN complete IS NULL THEN 'missing' ELSE 'incomplete' END AS problem
+FROM due LEFT JOIN listed USING (page_id, week_ending) WHERE complete IS NOT TRUE
+"""

@@ -72,3 +72,9 @@ def test_scoring_with_a_saved_model(spark, odd_dir):
     few = L.score_prices(rows.where("listing_id % 7 = 0"), path).toPandas()
     assert set(map(tuple, few[["listing_id", "predicted_price"]].values)) <= set(
         map(tuple, found[["listing_id", "predicted_price"]].values))
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_price_vs_peers(spark, which, request):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(L.listing_price_vs_peers(spark, data_dir), duck(data_dir, L.LISTING_PRICE_VS_PEERS_SQL, ["listings"]))
