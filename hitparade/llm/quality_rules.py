@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from hitparade.llm import measures, textbytes
 from hitparade.llm.textbytes import Texts
 
-#: Documents on which costs and rejections are estimated.
-SAMPLE_ROWS = 2000
+#: Blocks of whole texts on which costs and rejections are estimated.
+SAMPLE_BLOCKS = 8
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 
 
@@ -60,16 +60,25 @@ RULES = [Rule("many symbols", _many_symbols), Rule("mostly capitals", _mostly_ca
 
 
 def cheapest_order(docs: DataFrame, rules: list[Rule]) -> list[Rule]:
-    """``rules`` by falling rejections per second on the first SAMPLE_ROWS rows."""
-    texts = [r.text for r in docs.select(F.col("text").cast("string")).limit(SAMPLE_ROWS).collect()]
-    sample = list(textbytes.blocks(pa.array(texts, pa.large_string())))
+    """``rules`` by falling rejections per second on the first SAMPLE_BLOCKS blocks.
 
-    def worth(rule: Rule) -> float:
-        began = time.perf_counter()
-        rejected = sum(int(rule.rejects(block).sum()) for block in sample)
-        return rejected / max(time.perf_counter() - began, 1e-6)
-
-    return sorted(rules, key=worth, reverse=True)
+    Tasks measure the rules; only their figures, one row for each block, reach the driver.
+    """
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in textbytes.blocks(batch.column("text")):
+                rejected, seconds = [], []
+                for rule in rules:
+                    began = time.perf_counter()
+                    rejected.append(int(rule.rejects(texts).sum()))
+                    seconds.append(time.perf_counter() - began)
+                yield pa.RecordBatch.from_pydict({"rejected": pa.array([rejected], pa.list_(pa.int64())),
+                                                  "seconds": pa.array([seconds], pa.list_(pa.float64()))})
+
+    figures = (docs.select(F.col("text").cast("string"))
+               .mapInArrow(measure, "rejected array<long>, seconds array<double>").take(SAMPLE_BLOCKS))
+    worth = [sum(f.rejected[i] for f in figures) / max(sum(f.seconds[i] for f in figures), 1e-6) for i in range(len(rules))]
+    return [rules[i] for i in sorted(range(len(rules)), key=worth.__getitem__, reverse=True)]
 
 
 def apply_rules(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame:

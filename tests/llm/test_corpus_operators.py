@@ -183,6 +183,20 @@ def test_quality_rules(docs, rows, empty):
     assert quality_rules.apply_rules(empty).count() == 0
 
 
+def test_quality_rules_in_any_order(spark):
+    """Made-up texts that each break one rule of the cascade, or none."""
+    plain = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60)]
+    texts = {"kept": plain, "symbols": [w[:1] + "#$%" for w in plain] + plain, "capitals": [w.upper() for w in plain],
+             "long": [w * 4 for w in plain], "digits": [str(1000 + i) for i in range(60)],
+             "lines": plain + ["\nsame"] * 8}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts.values())], "doc_id long, text string")
+    for rules in (quality_rules.RULES, quality_rules.RULES[::-1]):
+        found = {r.doc_id: (r.base_failed, r.kept) for r in quality_rules.apply_rules(docs, rules).collect()}
+        assert found == {i: (False, name == "kept") for i, name in enumerate(texts)}
+    never = quality_rules.Rule("never", lambda texts: np.zeros(len(texts), bool))
+    assert quality_rules.cheapest_order(docs, [never, *quality_rules.RULES])[-1] is never
+
+
 def test_quality_model_on_held_out_documents(spark, sf_dir, empty):
     docs, labels = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
