@@ -16,6 +16,7 @@ import corpus_pipeline
 from hitparade.llm import (bpe, license_scan, line_dedup, packing, quality_model, quality_rules, repeats, url_filter,
                            vector_search)
 from hitparade.llm.near_duplicates import near_duplicates
+from hitparade.llm.staging import keyed
 from hitparade.llm.suffix_array import suffix_array
 
 SCHEMA = "doc_id long, text string, at string, row int"
@@ -128,6 +129,17 @@ def test_line_dedup(spark, empty):
     assert line_dedup.dedup_lines(empty).count() == 0
 
 
+def test_line_dedup_shuffles_only_texts_that_lose_lines(spark):
+    lines = [f"line {i} stands in one text only" for i in range(300)]
+    docs = spark.createDataFrame([(i, x) for i, x in enumerate(lines)] + [(300, lines[7] + "\nand more")], "doc_id long, text string")
+    removed = spark.createDataFrame([(300, [0])], "doc_id long, removed array<int>")
+    docs = keyed(docs)
+    removed = removed.join(docs, "doc_id").select("at", "row", "removed")
+    found = line_dedup._with_removed(docs, removed)
+    assert {r.doc_id: r.removed for r in found.collect()} == {i: [0] if i == 300 else None for i in range(301)}
+    assert found.where("possible").count() < 10
+
+
 def test_line_dedup_covers_short_lines(spark):
     """Exact copies go at any length; near copies may differ by one edit for each ten characters, up to two."""
     rng = random.Random(8)
