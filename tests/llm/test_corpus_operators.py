@@ -129,6 +129,12 @@ def test_line_dedup(spark, empty):
     assert line_dedup.dedup_lines(empty).count() == 0
 
 
+def test_line_dedup_of_rows_that_come_twice(spark):
+    docs = spark.createDataFrame([(1, "one line"), (2, "one line\nanother"), (2, "one line\nanother")], "doc_id long, text string")
+    found = sorted((r.doc_id, r.n_removed, r.text) for r in line_dedup.dedup_lines(docs).collect())
+    assert found == [(1, 0, "one line"), (2, 1, "another"), (2, 1, "another")]
+
+
 def test_line_dedup_shuffles_only_texts_that_lose_lines(spark):
     lines = [f"line {i} stands in one text only" for i in range(300)]
     docs = spark.createDataFrame([(i, x) for i, x in enumerate(lines)] + [(300, lines[7] + "\nand more")], "doc_id long, text string")
