@@ -224,6 +224,17 @@ def test_quality_model_on_held_out_documents(spark, sf_dir, empty):
     assert quality_model.train(empty, labels).score(np.zeros((1, 12)))[0] == 0.5
 
 
+def test_quality_threshold_counts_all_labels(spark):
+    """Made-up words of marks and digits, all with scores of their own; the model leaves out as many as are labelled bad."""
+    n, i = 28, F.col("id")
+    marks = [F.repeat(F.lit(c), (F.floor(i / n**k) % n).cast("int")) for k, c in enumerate("#!1")]
+    docs = spark.range(n**3).select(i.alias("doc_id"), F.concat(F.lit("w"), *marks).alias("text"))
+    bad = i % n + 2 * (F.floor(i / n) % n) + F.xxhash64("id") % 20 >= 60
+    labels = spark.range(n**3).select(i.alias("doc_id"), F.when(bad, 0).otherwise(1).alias("quality"))
+    scores = quality_model.score(docs, quality_model.train(docs, labels))
+    assert scores.where("predicted = 0").count() == labels.where("quality = 0").count()
+
+
 def test_license_scan(spark, empty):
     notice = license_scan.NOTICES["MIT"][1].split()
     changed = [*notice[:30], "altered", *notice[31:]]
