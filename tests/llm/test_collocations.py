@@ -7,6 +7,7 @@ import re
 import pytest
 
 from hitparade.llm.collocations import collocations
+from hitparade.llm.phrase_counts import _within_reach
 
 SCHEMA = "doc_id long, lang string, text string, phrase string, n int"
 
@@ -54,3 +55,11 @@ def test_collocations(spark, rows, longest, shards, at_least, top):
 
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rare_phrases_are_not_added_up(spark):
+    """Of two counts of a phrase one must be 5 for a sum of 10; the smaller one is kept with it."""
+    counts = [(1, 5), (1, 5), (2, 9), (2, 1), (3, 12)] + [(key, 4) for key in range(10, 2000)] * 2
+    kept = {(r.key, r.n) for r in _within_reach(spark.createDataFrame(counts, "key long, n long"), 10, 2).collect()}
+    assert {(1, 5), (2, 9), (2, 1), (3, 12)} <= kept
+    assert len(kept) < 20
