@@ -134,3 +134,11 @@ def test_pca_and_clusters(spark, sf_dir):
         s = summary[summary.k == k]
         assert s["size"].sum() == len(pcs)
         assert math.isclose(s.total_inertia.iloc[0], s.inertia.sum())
+
+
+def test_error_by_k_keeps_classes_out_of_the_driver(spark):
+    """Of the joins only the one with the list of k may broadcast."""
+    rows = pd.DataFrame({"row_id": range(60), "dance_code": [1, 2, 3] * 20} | {c: [i % 7 / 7 for i in range(60)] for c in M.SCALED})
+    curve = M.error_by_k(spark.createDataFrame(rows))
+    assert curve._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange") == 1
+    assert {r.k for r in curve.collect()} == set(range(1, 40))
