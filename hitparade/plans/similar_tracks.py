@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.neighbors import knn
@@ -30,14 +30,17 @@ def most_similar(points: DataFrame, listed: int = LISTED) -> DataFrame:
     track itself may be among them.  ``points`` is what ``one_row_per_track`` gives.
     """
     spots = points.groupBy(*SOUND).agg(F.min("row_id").alias("spot"))
-    near = knn(points.withColumn("label", F.lit(0)), spots, SOUND, listed + 1, "row_id", "label", query_id_col="spot")
-    names = points.select(F.col("row_id").alias("nid"), F.col("track_id").alias("similar"))
-    found = near.join(names, "nid").groupBy(F.col("qid").alias("spot")).agg(
-        F.sort_array(F.collect_list(F.struct("rank", "similar", "dist"))).alias("near"))
-    others = F.slice(F.filter("near", lambda n: n["similar"] != F.col("track_id")), 1, listed)
-    return (points.join(spots, SOUND).join(found, "spot").select("track_id", F.posexplode(others).alias("place", "other"))
-            .select("track_id", (F.col("place") + 1).alias("rank"), F.col("other.similar").alias("similar_track_id"),
-                    (F.sqrt("other.dist") / UNITS).alias("distance")))
+    nameless = F.col("track_id").isNull().cast("int").alias("nameless")
+    near = knn(points.select("*", nameless), spots, SOUND, listed + 1, "row_id", "nameless", query_id_col="spot")
+    # Tracks at the spot itself come first, by row_id, so a track has had its own turn once `same` reaches its row_id.
+    nearest = Window.partitionBy("qid").orderBy("dist", "nid")
+    near = near.where("nlabel = 0").select(F.col("qid").alias("spot"), "nid", "dist", F.row_number().over(nearest).alias("place"),
+                                           F.max(F.when(F.col("dist") == 0, F.col("nid"))).over(nearest).alias("same"))
+    names = points.select(F.col("row_id").alias("nid"), F.col("track_id").alias("similar_track_id"))
+    rank = F.col("place") - (F.col("row_id") <= F.col("same")).cast("int")
+    return (points.join(spots, SOUND).join(near.join(names, "nid").drop("nid"), "spot")
+            .where((F.col("similar_track_id") != F.col("track_id")) & (rank <= listed))
+            .select("track_id", rank.alias("rank"), "similar_track_id", (F.sqrt("dist") / UNITS).alias("distance")))
 
 
 def similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

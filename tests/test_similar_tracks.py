@@ -29,3 +29,21 @@ def test_many_tracks_with_one_sound(spark):
         assert found[name] == [(i, other[2]) for i, other in enumerate(near, 1)]
     few = S.most_similar(table.limit(3)).groupBy("track_id").count().collect()
     assert [r["count"] for r in few] == [2, 2, 2]
+
+
+def test_track_without_an_id_and_plan_without_lists(spark):
+    """Made-up tracks in a row; one of them has no id, so it gets no list and is left out of the others' lists."""
+    points = [(None if i == 5 else f"t{i}", i, float(i // 2), 0.0, 0.0) for i in range(14)]
+    table = spark.createDataFrame(points, "track_id string, row_id long, danceability double, energy double, valence double")
+    near = S.most_similar(table)
+    found = {}
+    for r in near.orderBy("track_id", "rank").collect():
+        found.setdefault(r.track_id, []).append((r.rank, r.similar_track_id))
+    assert sorted(found) == sorted(name for name, *_ in points if name)
+    for name, row, sound, *_ in points:
+        if name:
+            nearest = sorted((abs(sound - other[2]), other[1], other[0]) for other in points)[:11]
+            others = [x[2] for x in nearest if x[2] not in (None, name)][:10]
+            assert found[name] == list(enumerate(others, 1))
+    # Lists of names would be sorted and held whole in each task.
+    assert "collect_list" not in near._jdf.queryExecution().optimizedPlan().toString()
